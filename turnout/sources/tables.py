@@ -24,3 +24,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in names}
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` as a stream of its files, oldest first.
+
+    A dataset folder streams its part files in commit order; a single file is
+    streamed from its parent folder through a file-name filter, because the
+    file source only watches folders. New files that land later are picked up
+    by the next trigger.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    parent, _, base = path.rpartition("/")
+    return reader.option("pathGlobFilter", base).parquet(parent)
