@@ -90,6 +90,16 @@ def membership_stats(memberships: DataFrame, start: dt.date = CALENDAR_START,
     join date with that role. A NULL role counts only in the total. Rows run
     from the team's first join to the calendar end.
     """
+    return _running_headcount(headcount_changes(memberships, start, end), end)
+
+
+def headcount_changes(memberships: DataFrame, start: dt.date = CALENDAR_START,
+                      end: dt.date = CALENDAR_END) -> DataFrame:
+    """Increments of :func:`membership_stats` per (team, day) on which they change.
+
+    ``team_id, day, d_total, d_admins, d_members``: at most one row per team
+    and calendar day, so a running sum over it answers any head-count lookup.
+    """
     m = _clip_join_day(memberships.where(F.col("member_id").isNotNull()), "joined_at", start, end)
     role = F.col("role_title")
     firsts = m.groupBy("team_id", "member_id").agg(
@@ -105,12 +115,11 @@ def membership_stats(memberships: DataFrame, start: dt.date = CALENDAR_START,
             F.struct(F.col("first_member").alias("day"), F.lit("member").alias("kind")),
         )).alias("s"),
     ).where(F.col("s.day").isNotNull())
-    changes = starts.groupBy("team_id", F.col("s.day").alias("day")).agg(
+    return starts.groupBy("team_id", F.col("s.day").alias("day")).agg(
         F.count_if(F.col("s.kind") == "total").alias("d_total"),
         F.count_if(F.col("s.kind") == "admin").alias("d_admins"),
         F.count_if(F.col("s.kind") == "member").alias("d_members"),
     )
-    return _running_headcount(changes, end)
 
 
 def team_composition_stats(memberships: DataFrame, start: dt.date = CALENDAR_START,

@@ -65,11 +65,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema=None) -> DataFrame:
+        """The current version of ``name``; pass ``schema`` to keep partition column types."""
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(path)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
               prepare=None) -> str:
