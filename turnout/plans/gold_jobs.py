@@ -20,7 +20,7 @@ from turnout.sources.tables import read_table
 DEFAULT_AS_OF = dt.date(2026, 4, 1)
 
 
-def _silver(spark: SparkSession, root: str, name: str) -> DataFrame:
+def silver_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     use_utc(spark)
     if name == "memberships":
         return silver_memberships(read_table(spark, root, "memberships"))
@@ -32,24 +32,24 @@ def _silver(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def membership_stats(spark: SparkSession, root: str) -> DataFrame:
-    return gold.membership_stats(_silver(spark, root, "memberships"))
+    return gold.membership_stats(silver_table(spark, root, "memberships"))
 
 
 def team_composition_stats(spark: SparkSession, root: str) -> DataFrame:
-    return gold.team_composition_stats(_silver(spark, root, "memberships"))
+    return gold.team_composition_stats(silver_table(spark, root, "memberships"))
 
 
 def event_stats(spark: SparkSession, root: str) -> DataFrame:
-    return gold.event_stats(_silver(spark, root, "events"))
+    return gold.event_stats(silver_table(spark, root, "events"))
 
 
 def daily_rsvp_stats(spark: SparkSession, root: str) -> DataFrame:
-    return gold.daily_rsvp_stats(_silver(spark, root, "event_rsvps"))
+    return gold.daily_rsvp_stats(silver_table(spark, root, "event_rsvps"))
 
 
 def weekly_activity_stats(spark: SparkSession, root: str) -> DataFrame:
-    return gold.weekly_activity_stats(_silver(spark, root, "event_rsvps"),
-                                      _silver(spark, root, "memberships"))
+    return gold.weekly_activity_stats(silver_table(spark, root, "event_rsvps"),
+                                      silver_table(spark, root, "memberships"))
 
 
 def daily_active_teams(spark: SparkSession, root: str) -> DataFrame:
