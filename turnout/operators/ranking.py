@@ -34,7 +34,8 @@ def bucketed_rank(df: DataFrame, group_cols: list[str], hash_col: str, tie_col:
     sizes = sizes.withColumn("bits", bits.cast("int"))
     rows = df.join(sizes, group_cols)
     bucket = F.when(F.col("bits") == 0, F.lit(0).cast("long")).otherwise(
-        F.shiftrightunsigned(F.col(hash_col), F.lit(64) - F.col("bits")))
+        # Flip the sign bit so that bucket order follows the signed hash order.
+        F.expr(f"shiftrightunsigned(`{hash_col}` ^ shiftleft(1L, 63), 64 - bits)"))
     rows = rows.withColumn("bucket", bucket)
     counts = rows.groupBy(*group_cols, "bucket").agg(F.count(F.lit(1)).alias("n_bucket"))
     wb = Window.partitionBy(*group_cols).orderBy("bucket")
