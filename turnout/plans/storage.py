@@ -91,6 +91,18 @@ class TableStore:
         self._commit(name, version)
         return path
 
+    def append(self, name: str, df: DataFrame) -> str:
+        """Add ``df``'s rows to the current version of ``name`` as new files.
+
+        Spark's file commit protocol makes the new files visible only when the
+        write job commits, so readers never see a partial append.
+        """
+        path = self.current_path(name)
+        if path is None:
+            return self.write(name, df)
+        df.write.mode("append").parquet(path)
+        return path
+
     def _commit(self, name: str, version: str) -> None:
         for _ in range(100):
             commits = self._commits(name)
