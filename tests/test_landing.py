@@ -192,3 +192,27 @@ def test_csv_load_outcomes_and_rerun(spark, lines, root):
     assert again == 0
     for t in SOURCE_TABLES:
         assert store.read(t).count() == before[t] + added.get(t, 0)
+
+
+def test_activity_catalog_matches_python(spark, root):
+    import unicodedata
+
+    from turnout.operators import activity
+
+    # Made-up activities: case, blanks, composed and decomposed accents, full-width letters.
+    extra = ["  Café  Racing ", "café racing", "CAFÉ\tRACING", "", "   ", "Ｙｏｇａ", "yoga"]
+    teams = spark.read.parquet(f"{root}/teams.parquet").select("group_activity")
+    teams = teams.unionByName(spark.createDataFrame([(x,) for x in extra], "group_activity string"))
+    got = {r.label: (r.n_teams, r.n_spellings) for r in activity.activity_catalog(teams).collect()}
+
+    def label(t):
+        return " ".join(unicodedata.normalize("NFKC", t).lower().split())
+
+    raw = [r[0] for r in teams.collect()]
+    want = {}
+    for text, n in Counter(raw).items():
+        lab = label(text)
+        a, b = want.get(lab, (0, 0))
+        want[lab] = (a + n, b + 1)
+    assert got == want
+    assert got["café racing"][1] >= 3 and "" in got

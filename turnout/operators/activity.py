@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.calendar import CALENDAR_END, CALENDAR_START, in_calendar, iso_week_monday
+from turnout.functions.text import label_text
 from turnout.functions.time import (
     MICROS_PER_DAY,
     MICROS_PER_MINUTE,
@@ -268,6 +269,19 @@ def admin_coverage_by_month(memberships: DataFrame, first_month: dt.date = CALEN
                       F.when(n_teams > 0, n_with / n_teams).cast("double").alias("admin_share"))
 
 
+def activity_catalog(teams: DataFrame) -> DataFrame:
+    """Normalised activity labels with the teams and distinct raw spellings behind each.
+
+    Teams are counted per raw spelling first, so normalisation runs once per
+    distinct spelling and the label grouping moves one row per spelling.
+    """
+    spellings = teams.groupBy("group_activity").agg(F.count(F.lit(1)).alias("n"))
+    labelled = spellings.select(F.coalesce(label_text("group_activity"), F.lit("")).alias("label"),
+                                "group_activity", "n")
+    return labelled.groupBy("label").agg(F.sum("n").cast("long").alias("n_teams"),
+                                         F.count("group_activity").cast("long").alias("n_spellings"))
+
+
 def size_band(size) -> F.Column:
     size = F.col(size) if isinstance(size, str) else size
     band = None

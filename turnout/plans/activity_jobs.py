@@ -103,3 +103,7 @@ def admin_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def team_size_distribution(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_SIZE_AS_OF) -> DataFrame:
     return activity.team_size_distribution(gold_jobs.silver_table(spark, root, "memberships"), as_of)
+
+
+def activity_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return activity.activity_catalog(_read(spark, root, "teams"))
