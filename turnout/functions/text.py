@@ -14,9 +14,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkc(texts: pd.Series) -> pd.Series:
     """Unicode NFKC normal form; NULL stays NULL."""
     return texts.map(lambda t: unicodedata.normalize("NFKC", t) if isinstance(t, str) else None)

@@ -74,7 +74,7 @@ class TableStore:
         return reader.parquet(path)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-              prepare=None) -> str:
+              prepare=None, options: dict[str, str] | None = None) -> str:
         """Write ``df`` as a new version of ``name`` and make it current.
 
         ``prepare`` may rearrange the DataFrame's layout before the write
@@ -83,7 +83,7 @@ class TableStore:
         version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(name)}/{version}"
         out = prepare(df) if prepare else df
-        writer = out.write.mode("errorifexists")
+        writer = out.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
