@@ -3,9 +3,12 @@ segments and weekly event forecasts."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import graph
+from turnout.operators import graph, models
+from turnout.plans import gold_jobs
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir, use_utc
 from turnout.sources.tables import SOURCE_TABLES, read_tables
@@ -23,3 +26,33 @@ def team_link_components(spark: SparkSession, root: str) -> DataFrame:
     links = graph.team_links(t["teams"], t["memberships"], t["team_events"], t["event_rsvps"])
     components = persist("components", graph.connected_components(links, persist))
     return graph.team_components(t["teams"], components)
+
+
+# Answers before this instant train the acceptance model; later pairs are scored.
+DEFAULT_CUTOFF = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+DEFAULT_FORECAST_AS_OF = dt.date(2026, 4, 1)
+
+
+def member_acceptance_model(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Fit, store the model and its validation loss, and return the scored pairs."""
+    use_utc(spark)
+    t = read_tables(spark, root, SOURCE_TABLES)
+    run = new_run_dir(spark, "acceptance-model")
+    model, validation_loss, scored = models.fit_acceptance_model(
+        t["event_rsvps"], t["memberships"], t["team_events"], cutoff)
+    model.write().save(f"{run}/model")
+    store = TableStore(spark, f"{run}/tables")
+    store.write("validation", spark.createDataFrame([(cutoff, validation_loss)],
+                                                    "cutoff timestamp, validation_log_loss double"))
+    store.write("scores", scored)
+    return store.read("scores")
+
+
+def member_activity_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.member_segments(gold_jobs.weekly_activity_stats(spark, root))
+
+
+def weekly_event_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_FORECAST_AS_OF) -> DataFrame:
+    use_utc(spark)
+    t = read_tables(spark, root, ("teams", "team_events"))
+    return models.weekly_event_forecast(t["teams"], t["team_events"], as_of)
