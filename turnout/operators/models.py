@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -110,14 +111,19 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def fit_acceptance_model(event_rsvps: DataFrame, memberships: DataFrame, team_events: DataFrame,
-                         cutoff: dt.datetime) -> tuple[PipelineModel, float, DataFrame]:
+                         cutoff: dt.datetime, persist: Callable[[str, DataFrame], DataFrame] | None = None,
+                         ) -> tuple[PipelineModel, float, DataFrame]:
     """Fit on answers before ``cutoff``; return (model, validation log loss, scored later pairs).
 
     Training pairs are those with an answer before the cutoff, labelled by
     their latest answer before it. A seeded hash of the pair holds out a
     validation share. Pairs whose first answer is on or after the cutoff are
-    scored with features from all answers before it.
+    scored with features from all answers before it. ``persist(name, df)``
+    stores a table and returns it read back; the training features go
+    through it before the fit, so the optimiser's passes read stored rows
+    instead of recomputing the feature joins.
     """
+    persist = persist or (lambda name, df: df)
     before = event_rsvps.where(F.col("responded_at") < F.lit(cutoff))
     train_pairs = pair_outcomes(before).drop("first_at")
     prior = train_pairs.agg(F.avg("label")).first()[0] or 0.5
@@ -125,7 +131,7 @@ def fit_acceptance_model(event_rsvps: DataFrame, memberships: DataFrame, team_ev
     events = team_events.select("event_id", F.col("team_id").alias("event_team"))
     feats = pair_features(train_pairs, train_pairs, members, events, prior, leave_one_out=True)
     held_out = F.pmod(hash64("event_id", "member_id", seed="validation"), F.lit(1000)) < int(VALIDATION_SHARE * 1000)
-    feats = feats.withColumn("held_out", held_out)
+    feats = persist("training_features", feats.withColumn("held_out", held_out))
     model = acceptance_pipeline().fit(feats.where(~F.col("held_out")))
     validation = score(model, feats.where(F.col("held_out"))).agg(log_loss()).first()[0]
     later = (pair_outcomes(event_rsvps).where(F.col("first_at") >= F.lit(cutoff))
@@ -151,9 +157,15 @@ def member_behaviour(weekly_activity_stats: DataFrame) -> DataFrame:
         (F.col("unanswered") / n).alias("unanswered_share"))
 
 
-def member_segments(weekly_activity_stats: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SEED) -> DataFrame:
-    """K-means segments of members over standardised behaviour features."""
-    behaviour = member_behaviour(weekly_activity_stats)
+def member_segments(weekly_activity_stats: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SEED,
+                    persist: Callable[[str, DataFrame], DataFrame] | None = None) -> DataFrame:
+    """K-means segments of members over standardised behaviour features.
+
+    ``persist(name, df)`` stores the feature rows before the fit, so the
+    k-means passes read them instead of recomputing the weekly aggregates.
+    """
+    persist = persist or (lambda name, df: df)
+    behaviour = persist("member_behaviour", member_behaviour(weekly_activity_stats))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -14,14 +14,18 @@ from turnout.session import new_run_dir, use_utc
 from turnout.sources.tables import SOURCE_TABLES, read_tables
 
 
-def team_link_components(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    t = read_tables(spark, root, SOURCE_TABLES)
-    store = TableStore(spark, new_run_dir(spark, "components"))
-
+def stored(store: TableStore):
+    """A ``persist(name, df)`` that writes ``df`` into ``store`` and reads it back."""
     def persist(name: str, df: DataFrame) -> DataFrame:
         store.write(name, df)
         return store.read(name)
+    return persist
+
+
+def team_link_components(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    t = read_tables(spark, root, SOURCE_TABLES)
+    persist = stored(TableStore(spark, new_run_dir(spark, "components")))
 
     links = graph.team_links(t["teams"], t["memberships"], t["team_events"], t["event_rsvps"])
     components = persist("components", graph.connected_components(links, persist))
@@ -38,10 +42,10 @@ def member_acceptance_model(spark: SparkSession, root: str, cutoff: dt.datetime
     use_utc(spark)
     t = read_tables(spark, root, SOURCE_TABLES)
     run = new_run_dir(spark, "acceptance-model")
+    store = TableStore(spark, f"{run}/tables")
     model, validation_loss, scored = models.fit_acceptance_model(
-        t["event_rsvps"], t["memberships"], t["team_events"], cutoff)
+        t["event_rsvps"], t["memberships"], t["team_events"], cutoff, persist=stored(store))
     model.write().save(f"{run}/model")
-    store = TableStore(spark, f"{run}/tables")
     store.write("validation", spark.createDataFrame([(cutoff, validation_loss)],
                                                     "cutoff timestamp, validation_log_loss double"))
     store.write("scores", scored)
@@ -49,7 +53,8 @@ def member_acceptance_model(spark: SparkSession, root: str, cutoff: dt.datetime
 
 
 def member_activity_segments(spark: SparkSession, root: str) -> DataFrame:
-    return models.member_segments(gold_jobs.weekly_activity_stats(spark, root))
+    store = TableStore(spark, new_run_dir(spark, "segments"))
+    return models.member_segments(gold_jobs.weekly_activity_stats(spark, root), persist=stored(store))
 
 
 def weekly_event_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_FORECAST_AS_OF) -> DataFrame:
