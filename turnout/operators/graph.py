@@ -15,8 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def team_links(teams: DataFrame, memberships: DataFrame, team_events: DataFrame,
                event_rsvps: DataFrame) -> DataFrame:
@@ -47,7 +45,7 @@ def large_star(edges: DataFrame) -> DataFrame:
     mins = nbrs.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("mv", "u").alias("m"))
     out = nbrs.where(F.col("v") > F.col("u")).join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.where(F.col("u") != F.col("v")).select(
-        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
@@ -60,23 +58,27 @@ def small_star(edges: DataFrame) -> DataFrame:
         F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")).distinct()
 
 
-def connected_components(edges: DataFrame, persist: Callable[[str, DataFrame], DataFrame],
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, persist: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
     """``node, root``: each node that has an edge, with the smallest node of its component.
 
-    ``persist(name, df)`` must store ``df`` and return it read back. Rounds
-    stop when a large-star plus small-star round leaves the edge set unchanged
-    (then every edge joins a node to its component's root).
+    ``edges`` has ``u < v``. ``persist(name, df)`` must store ``df`` and return it read back. Rounds stop when a
+    large-star plus small-star round leaves the edge set unchanged (then every edge joins a node to its component's
+    root); each round brings nodes closer to their root, so this always happens. Edge sets are compared by their size
+    and the sums of two hashes, which takes one scan and no shuffle.
     """
-    current = persist("edges_0", edges)
-    for i in range(1, max_rounds + 1):
-        nxt = persist(f"edges_{i}", small_star(large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+    def checksum(df: DataFrame):
+        sums = [F.sum(F.xxhash64("u", "v", F.lit(seed)).cast("decimal(38,0)")) for seed in (1, 2)]
+        return df.agg(F.count(F.lit(1)), *sums).first()
+
+    current = persist("edges_0", edges.select("u", "v"))
+    before, i = checksum(current), 0
+    while before[0]:
+        i += 1
+        current = persist(f"edges_{i}", small_star(large_star(current)))
+        after = checksum(current)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        before = after
     roots = current.select(F.col("v").alias("node"), F.col("u").alias("root"))
     root_self = current.select(F.col("u").alias("node"), F.col("u").alias("root")).distinct()
     return roots.unionByName(root_self)
