@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnout.session import new_run_dir
 
 SLICE_BYTES = 1 << 20
+BROADCAST_ROWS = 1_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -75,6 +77,14 @@ def storing(spark: SparkSession, job: str) -> Callable[[str, DataFrame], DataFra
     return store
 
 
+def small_enough(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, a stored table of a few numbers a row, marked for broadcasting if it has at most ``limit`` rows.
+
+    Beyond that the join shuffles both sides.
+    """
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, which defaults to the environment's TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.batches import list_array, slices
+from turnout.llm.batches import list_array, slices, small_enough
 from turnout.llm.words import mix, shingle_sets
 from turnout.operators.graph import connected_components
 
@@ -97,6 +97,31 @@ def _shingle_rows(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the documents of each run of equal keys, in sorted rows, to the first one of the run.
+
+    A run may go on in the next partition, so the first and the last document of a partition are given with their key.
+    """
+    schema = pa.schema([("u", pa.int64()), ("v", pa.int64()), ("key", pa.int64())])
+    run_key = run_doc = last = None
+    for batch in batches:
+        keys, docs = batch["key"].to_numpy(), batch["doc_id"].to_numpy()
+        if not len(keys):
+            continue
+        new = np.append(True, keys[1:] != keys[:-1])
+        if run_doc is None:
+            yield pa.RecordBatch.from_arrays([pa.array(docs[:1]), pa.nulls(1, pa.int64()), pa.array(keys[:1])], schema=schema)
+        first = docs[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))]
+        if run_key == keys[0]:
+            first[:np.append(np.flatnonzero(new)[1:], len(keys))[0]] = run_doc
+        linked = first != docs
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(first[linked]), pa.array(docs[linked]), pa.nulls(int(linked.sum()), pa.int64())], schema=schema)
+        run_key, run_doc, last = keys[-1], first[-1], (docs[-1:], keys[-1:])
+    if last:
+        yield pa.RecordBatch.from_arrays([pa.array(last[0]), pa.nulls(1, pa.int64()), pa.array(last[1])], schema=schema)
+
+
 class _Groups:
     """Union-find over positions; the smallest position is the root."""
 
@@ -221,20 +246,23 @@ def similar_documents(documents: DataFrame, store: Callable[[str, DataFrame], Da
         "doc_id long, n_shingles long, hash_a long, hash_b long, keys array<long>"))
     same = ["hash_a", "hash_b", "n_shingles"]
     known = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = known.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    entries = known.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
+    firsts = known.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeats = store("repeats", known.select("doc_id", *same).join(firsts, same).where("first_id < doc_id").select(
+        F.col("first_id").alias("u"), F.col("doc_id").alias("v")).distinct())
+    entries = known.join(small_enough(repeats.select(F.col("v").alias("doc_id"))), "doc_id", "left_anti").select(
         F.explode("keys").alias("key"), "doc_id")
-    shared = entries.groupBy("key").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last")
-    candidates = entries.join(shared.select("key", "u"), "key").where("u < doc_id").select(
-        "u", F.col("doc_id").alias("v")).distinct()
-    regions = connected_components(candidates, lambda name, df: store(f"regions_{name}", df)).select(
-        F.col("node").alias("doc_id"), F.col("root").alias("region"))
-    members = store("members", texts.join(regions, "doc_id").mapInArrow(
+    runs = store("runs", entries.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").mapInArrow(
+        _runs, "u long, v long, key long"))
+    borders = runs.where("key IS NOT NULL").select("key", "u")
+    across = borders.join(borders.groupBy("key").agg(F.min("u").alias("first")), "key").where("first < u").select(
+        F.col("first").alias("u"), F.col("u").alias("v"))
+    candidates = runs.where("key IS NULL").select("u", "v").unionByName(across).distinct()
+    regions = store("regions", connected_components(candidates, lambda name, df: store(f"regions_{name}", df)).select(
+        F.col("node").alias("doc_id"), F.col("root").alias("region")))
+    members = store("members", texts.join(small_enough(regions), "doc_id").mapInArrow(
         _shingle_rows(width), "region long, doc_id long, shingles array<long>"))
     near = _blocks(members, percent, block).groupBy("region", "a", "b").applyInArrow(
         _link_block(percent), "u long, v long")
-    repeats = known.join(firsts, same).where("first_id < doc_id").select(
-        F.col("first_id").alias("u"), F.col("doc_id").alias("v"))
     links = near.unionByName(repeats).distinct()
     groups = connected_components(links, lambda name, df: store(f"links_{name}", df))
     return sketches.join(groups, F.col("doc_id") == F.col("node"), "left").select(
