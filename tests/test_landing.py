@@ -187,7 +187,8 @@ def test_csv_load_outcomes_and_rerun(spark, lines, root):
     loaded_rsvps = store.read("event_rsvps")
     assert loaded_rsvps.where("event_rsvp_id <> lower(event_rsvp_id)").count() == 0
     quarantined = store.read(landing_jobs.QUARANTINE)
-    assert quarantined.count() == sum(o.n_data_lines for o in outcomes.values() if not o.loaded)
+    rejected = {f for f, o in outcomes.items() if not o.loaded}
+    assert quarantined.count() == len({(r.file_name, r.line_number) for r in lines.collect() if r.file_name in rejected})
     again = landing_jobs.load_landed(spark, lines, store).where("loaded").count()
     assert again == 0
     for t in SOURCE_TABLES:

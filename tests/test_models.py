@@ -7,7 +7,7 @@ import math
 from collections import defaultdict
 
 from turnout.operators import graph, models
-from turnout.plans import gold_jobs, model_jobs
+from turnout.plans import gold_jobs, layer_jobs, model_jobs
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir
 
@@ -86,16 +86,23 @@ def test_forecast_matches_weighted_mean(spark, root):
     got = model_jobs.weekly_event_forecast(spark, root, as_of).collect()
     start = models.first_forecast_monday(as_of)
     decay = 0.5 ** (1 / models.HALF_LIFE_WEEKS)
-    sums = defaultdict(float)
+    sums, oldest = defaultdict(float), 1
     for r in spark.read.parquet(f"{root}/team_events.parquet").collect():
         d = r.event_start.astimezone(dt.timezone.utc).date()
         monday = d - dt.timedelta(days=d.weekday())
         age = (start - monday).days // 7
-        if 1 <= age <= models.HISTORY_WEEKS:
+        if age >= 1:
             sums[r.team_id] += decay ** (age - 1)
-    norm = models.ewma_norm()
+            oldest = max(oldest, age)
+    norm = sum(decay ** a for a in range(oldest))
     teams = {r[0] for r in spark.read.parquet(f"{root}/teams.parquet").select("team_id").collect()}
     assert len(got) == len(teams) * models.FORECAST_WEEKS
     for r in got:
         assert abs(r.n_events_forecast - round(sums[r.team_id] / norm, 6)) < 1e-6
         assert r.week_start == start + dt.timedelta(weeks=r.horizon - 1)
+
+
+def test_acceptance_model_scores_in_a_session_that_has_observed_a_write(spark, root):
+    """Observed metrics put an object into the session that cannot be sent to tasks; scoring must not need it."""
+    assert layer_jobs.bronze_snapshot(spark, root).count() == 4
+    assert model_jobs.member_acceptance_model(spark, root).count() > 0

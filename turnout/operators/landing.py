@@ -31,9 +31,10 @@ ENTITY_COLUMNS = {
 TARGET_TABLES = {"teams": "teams", "memberships": "memberships", "events": "team_events",
                  "event_rsvps": "event_rsvps"}
 
-# One CSV field: a quoted field (doubled quotes inside) or a run without commas.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"$'
+# One CSV field after its comma: a quoted field (doubled quotes inside) or a run without commas. Possessive
+# quantifiers make the matcher loop instead of recursing, so the length of a field doesn't matter.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+QUOTED_FIELD_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
 UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 OFFSET_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?)$"
@@ -51,9 +52,9 @@ def file_entity(file_name) -> Column:
 
 
 def split_csv(line) -> Column:
-    """Raw CSV fields of a line, quotes kept."""
+    """Raw CSV fields of a line, quotes kept. A comma is put in front, so that each field has one."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def is_quoted(raw: Column) -> Column:
@@ -203,14 +204,23 @@ def table_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """``entity, record_key``: first-column ids of the target tables."""
     parts = [tables[t].select(F.lit(e).alias("entity"), F.col(tables[t].columns[0]).alias("record_key"))
              for e, t in TARGET_TABLES.items()]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, parts)
+
+
+def known_keys(keys: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """``entity, record_key, in_table``: those of ``keys`` that their table holds.
+
+    Only ids that landed files name take part, so large tables are filtered before anything is shuffled by key.
+    """
+    landed = keys.select("entity", "record_key").distinct()
+    return landed.join(table_keys(tables), ["entity", "record_key"], "left_semi").withColumn("in_table", F.lit(True))
 
 
 def key_conflicts(export_lines: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Keys repeated across landed lines of one entity, or already in its table."""
     keys = shaped_keys(parsed_lines(export_lines))
     counts = keys.groupBy("entity", "record_key").agg(F.count(F.lit(1)).alias("n_lines"))
-    known = table_keys(tables).withColumn("in_table", F.lit(True))
+    known = known_keys(counts, tables)
     joined = counts.join(known, ["entity", "record_key"], "left")
     in_table = F.coalesce("in_table", F.lit(False))
     return joined.where((F.col("n_lines") >= 2) | in_table).select(
@@ -229,22 +239,28 @@ def checked_lines(export_lines: DataFrame, tables: dict[str, DataFrame]) -> Data
     first = F.lower(field_value(F.try_element_at(F.col("fields"), F.lit(1))))
     keyed = checked.withColumn("record_key", first)
     per_file = keyed.groupBy("file_name", "record_key").agg(F.count(F.lit(1)).alias("n_same_key"))
-    known = table_keys(tables).withColumn("in_table", F.lit(True))
+    known = known_keys(keyed, tables)
     out = (keyed.join(per_file, ["file_name", "record_key"], "left")
            .join(known, ["entity", "record_key"], "left"))
     reason = (F.when(F.col("column_name").isNotNull(), F.concat(F.lit("invalid "), F.col("column_name")))
               .when(F.col("n_same_key") > 1, F.lit("repeated key"))
               .when(F.col("in_table"), F.lit("key in table")))
-    return out.select("file_name", "line_number", "entity", "line", "fields", reason.alias("reason"))
+    entity = file_entity("file_name")
+    unknown = export_lines.where((F.col("line_number") > 1) & ~entity.isin(*ENTITY_COLUMNS)).dropDuplicates(
+        ["file_name", "line_number"]).select(
+        "file_name", "line_number", entity.alias("entity"), "line", split_csv("line").alias("fields"),
+        F.lit("unknown entity").alias("reason"))
+    return out.select("file_name", "line_number", "entity", "line", "fields", reason.alias("reason")).unionByName(unknown)
 
 
-def file_outcomes(checked: DataFrame) -> DataFrame:
-    """Per file: data lines, invalid lines and whether the file loads."""
+def file_outcomes(checked: DataFrame, export_lines: DataFrame) -> DataFrame:
+    """Per landed file: data lines, invalid lines and whether the file loads. A file with only a header has no lines."""
+    headers = export_lines.select("file_name", file_entity("file_name").alias("entity")).distinct()
     agg = checked.groupBy("file_name", "entity").agg(
         F.count(F.lit(1)).alias("n_data_lines"),
         F.count("reason").alias("n_invalid_lines"))
-    return agg.select("file_name", "entity", F.col("n_data_lines").cast("long"),
-                      F.col("n_invalid_lines").cast("long"), (F.col("n_invalid_lines") == 0).alias("loaded"))
+    return headers.join(agg, ["file_name", "entity"], "left").fillna(0, ["n_data_lines", "n_invalid_lines"]).select(
+        "file_name", "entity", "n_data_lines", "n_invalid_lines", (F.col("n_invalid_lines") == 0).alias("loaded"))
 
 
 def _typed(kind: str, value: Column) -> Column:

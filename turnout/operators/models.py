@@ -36,7 +36,6 @@ SEGMENT_FEATURES = ("active_weeks_log", "answers_per_week_log", "accept_share",
                     "unanswered_share")
 
 FORECAST_WEEKS = 4
-HISTORY_WEEKS = 26
 HALF_LIFE_WEEKS = 4.0
 
 
@@ -112,6 +111,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def fit_acceptance_model(event_rsvps: DataFrame, memberships: DataFrame, team_events: DataFrame,
                          cutoff: dt.datetime, persist: Callable[[str, DataFrame], DataFrame] | None = None,
+                         reload: Callable[[PipelineModel], PipelineModel] | None = None,
                          ) -> tuple[PipelineModel, float, DataFrame]:
     """Fit on answers before ``cutoff``; return (model, validation log loss, scored later pairs).
 
@@ -121,7 +121,9 @@ def fit_acceptance_model(event_rsvps: DataFrame, memberships: DataFrame, team_ev
     scored with features from all answers before it. ``persist(name, df)``
     stores a table and returns it read back; the training features go
     through it before the fit, so the optimiser's passes read stored rows
-    instead of recomputing the feature joins.
+    instead of recomputing the feature joins. ``reload(model)`` saves the
+    fitted model and returns it loaded: a fitted one drags its training
+    summary, and with it the session, into every scoring task.
     """
     persist = persist or (lambda name, df: df)
     before = event_rsvps.where(F.col("responded_at") < F.lit(cutoff))
@@ -133,6 +135,8 @@ def fit_acceptance_model(event_rsvps: DataFrame, memberships: DataFrame, team_ev
     held_out = F.pmod(hash64("event_id", "member_id", seed="validation"), F.lit(1000)) < int(VALIDATION_SHARE * 1000)
     feats = persist("training_features", feats.withColumn("held_out", held_out))
     model = acceptance_pipeline().fit(feats.where(~F.col("held_out")))
+    if reload:
+        model = reload(model)
     validation = score(model, feats.where(F.col("held_out"))).agg(log_loss()).first()[0]
     later = (pair_outcomes(event_rsvps).where(F.col("first_at") >= F.lit(cutoff))
              .select("event_id", "member_id"))
@@ -184,23 +188,21 @@ def first_forecast_monday(as_of: dt.date) -> dt.date:
 
 
 def weekly_event_forecast(teams: DataFrame, team_events: DataFrame, as_of: dt.date,
-                          weeks: int = FORECAST_WEEKS, history: int = HISTORY_WEEKS,
-                          half_life: float = HALF_LIFE_WEEKS) -> DataFrame:
+                          weeks: int = FORECAST_WEEKS, half_life: float = HALF_LIFE_WEEKS) -> DataFrame:
     """Events each team is expected to start in each of the next ``weeks`` ISO weeks.
 
     The forecast is an exponentially weighted mean of the team's weekly
-    event counts over the last ``history`` weeks (weeks without events count
-    as zero): one grouped sum of per-event weights, divided by the sum of the
-    weights of all history weeks.
+    event counts since the first week with an event of any team (weeks without
+    events count as zero): one grouped sum of per-event weights, divided by the
+    sum of the weights of all these weeks.
     """
     start = first_forecast_monday(as_of)
-    first_hist = start - dt.timedelta(weeks=history)
     day = utc_date("event_start")
-    recent = team_events.where((day >= F.lit(first_hist)) & (day < F.lit(start)))
+    past = team_events.where(day < F.lit(start))
     age = (F.datediff(F.lit(start), week_monday(day)) / 7).cast("int")  # 1 = last week
     weight = F.pow(F.lit(0.5 ** (1.0 / half_life)), age - F.lit(1))
-    norm = ewma_norm(history, half_life)
-    per_team = recent.groupBy("team_id").agg((F.sum(weight) / F.lit(norm)).alias("rate"))
+    norm = ewma_norm(past.agg(F.max(age)).first()[0] or 1, half_life)
+    per_team = past.groupBy("team_id").agg((F.sum(weight) / F.lit(norm)).alias("rate"))
     horizons = F.sequence(F.lit(1), F.lit(weeks))
     out = teams.select("team_id").join(per_team, "team_id", "left").select(
         "team_id", F.coalesce("rate", F.lit(0.0)).alias("rate"), F.explode(horizons).alias("horizon"))
@@ -210,7 +212,7 @@ def weekly_event_forecast(teams: DataFrame, team_events: DataFrame, as_of: dt.da
                       F.round("rate", 6).alias("n_events_forecast"))
 
 
-def ewma_norm(history: int = HISTORY_WEEKS, half_life: float = HALF_LIFE_WEEKS) -> float:
+def ewma_norm(history: int, half_life: float = HALF_LIFE_WEEKS) -> float:
     decay = 0.5 ** (1.0 / half_life)
     return math.fsum(decay ** a for a in range(history))
 

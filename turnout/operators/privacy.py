@@ -67,11 +67,21 @@ def assign_surrogates(ids: DataFrame, previous: DataFrame | None = None,
     new = ids.join(previous.select("entity", "natural_id"), ["entity", "natural_id"], "left_anti")
     ranked = bucketed_rank(new.withColumn("h", hash64("natural_id", seed=SURROGATE_ORDER_SALT)),
                            ["entity"], "h", "natural_id")
-    numbered = ranked.join(highs, "entity", "left").select(
+    numbered = ranked.join(F.broadcast(highs), "entity", "left").select(
         "entity", "natural_id", (F.coalesce("high", F.lit(0)) + F.col("rank")).cast("long").alias("surrogate_id"))
     return previous.select(*MAPPING_COLUMNS).unionByName(numbered)
 
 
+def surrogate_facts(event_rsvps: DataFrame, mapping: DataFrame) -> DataFrame:
+    """RSVP rows with surrogate ids in place of natural ones; an id that the mapping lacks gives NULL."""
+    facts = event_rsvps
+    for entity, column, key in (("rsvp", "event_rsvp_id", "rsvp_sk"), ("event", "event_id", "event_sk"),
+                                ("member", "member_id", "member_sk")):
+        ids = mapping.where(F.col("entity") == entity).select(F.col("natural_id").alias(column), F.col("surrogate_id").alias(key))
+        facts = facts.join(ids, column, "left")
+    return facts.select("rsvp_sk", "event_sk", "member_sk", "rsvp_status", "responded_at")
+
+
 def high_water_marks(mapping: DataFrame, previous_high: DataFrame | None = None) -> DataFrame:
     """Largest surrogate issued per entity, never lowered."""
     highs = mapping.groupBy("entity").agg(F.max("surrogate_id").alias("high"))

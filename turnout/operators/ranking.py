@@ -36,7 +36,8 @@ def bucketed_rank(df: DataFrame, group_cols: list[str], hash_col: str, tie_col:
     bucket = F.when(F.col("bits") == 0, F.lit(0).cast("long")).otherwise(
         # Flip the sign bit so that bucket order follows the signed hash order.
         F.expr(f"shiftrightunsigned(`{hash_col}` ^ shiftleft(1L, 63), 64 - bits)"))
-    rows = rows.withColumn("bucket", bucket)
+    # Partitioning by the group alone would satisfy the window below and keep a huge group in one task.
+    rows = rows.withColumn("bucket", bucket).repartition(*group_cols, "bucket")
     counts = rows.groupBy(*group_cols, "bucket").agg(F.count(F.lit(1)).alias("n_bucket"))
     wb = Window.partitionBy(*group_cols).orderBy("bucket")
     offsets = counts.select(*group_cols, "bucket",

@@ -23,18 +23,24 @@ def approx_weekly_active_members(spark: SparkSession, root: str) -> DataFrame:
     return approximate.approx_weekly_active_members(_read(spark, root, "event_rsvps"))
 
 
-def approx_country_month_members(spark: SparkSession, root: str) -> DataFrame:
-    """Store one member sketch per (country, month), then estimate from the stored sketches.
-
-    Totals per month over all countries, or per country over a year, come
-    from :func:`turnout.operators.approximate.merge_sketches` on the stored
-    table without reading the facts again.
-    """
+def store_country_month_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Store one mergeable member sketch per (country, month) and return the stored table."""
     facts = activity.denormalised_rsvp_facts(_read(spark, root, "event_rsvps"), _read(spark, root, "team_events"),
                                              _read(spark, root, "teams"))
     store = TableStore(spark, new_run_dir(spark, "sketches"))
     store.write("member_sketches", approximate.member_sketches(facts, SKETCH_GROUPS))
-    return approximate.sketch_estimates(store.read("member_sketches"), SKETCH_GROUPS)
+    return store.read("member_sketches")
+
+
+def approx_country_month_members(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct members per (country, month), estimated from the stored sketches."""
+    return approximate.sketch_estimates(store_country_month_sketches(spark, root), SKETCH_GROUPS)
+
+
+def country_month_totals_from_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct members per month over all countries, merged from the stored sketches alone."""
+    stored = store_country_month_sketches(spark, root)
+    return approximate.sketch_estimates(approximate.merge_sketches(stored, ["response_month"]), ["response_month"])
 
 
 def response_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from turnout.operators import changes
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir, use_utc
-from turnout.sources.tables import read_table, read_table_stream
+from turnout.sources.tables import is_folder, read_table, read_table_stream
 from turnout.streaming import changes as stream
 
 
@@ -93,11 +93,9 @@ def rsvp_change_stream_apply(spark: SparkSession, root: str, max_files_per_trigg
         stream.append_batches(applied))
     stream.run_to_end(writer, f"{run}/checkpoint")
     store = TableStore(spark, f"{run}/tables")
-    try:
+    if is_folder(spark, applied):
         deltas = spark.read.parquet(applied).drop("batch_id")
-    except Exception:  # nothing arrived yet: the table is the snapshot
-        deltas = None
-    if deltas is None:
+        store.write("event_rsvps", changes.apply_latest(snapshot, changes.latest_change_per_key(deltas)))
+    else:  # nothing has arrived yet: the table is the snapshot
         store.write("event_rsvps", snapshot.select(*changes.RSVP_COLUMNS))
-        return store.read("event_rsvps")
-    return apply_feed(store, snapshot, deltas)
+    return store.read("event_rsvps")

@@ -50,14 +50,16 @@ def load_landed(spark: SparkSession, export_lines: DataFrame, tables: TableStore
     by_table = {landing.TARGET_TABLES[e]: df for e, df in targets.items()}
     tables.write("landing_checked", landing.checked_lines(export_lines, by_table))
     checked = tables.read("landing_checked")
-    tables.write("landing_outcomes", landing.file_outcomes(checked))
+    tables.write("landing_outcomes", landing.file_outcomes(checked, export_lines))
     outcomes = tables.read("landing_outcomes")
     accepted = checked.join(outcomes.where("loaded").select("file_name"), "file_name", "left_semi")
     for entity, table in landing.TARGET_TABLES.items():
         rows = landing.entity_rows(accepted, entity)
         target_schema = targets[entity].schema
         tables.append(table, rows.select(*[F.col(f.name).cast(f.dataType) for f in target_schema.fields]))
-    rejected = checked.join(outcomes.where(~F.col("loaded")).select("file_name"), "file_name", "left_semi")
+    rejected = export_lines.dropDuplicates(["file_name", "line_number"]).join(
+        outcomes.where(~F.col("loaded")).select("file_name", "entity"), "file_name").join(
+        checked.select("file_name", "line_number", "reason"), ["file_name", "line_number"], "left")
     tables.append(QUARANTINE, rejected.select(
         "file_name", "line_number", "entity", "line",
         F.coalesce("reason", F.lit("file rejected")).alias("reason")))

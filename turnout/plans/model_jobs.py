@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.operators import graph, models
@@ -43,9 +44,13 @@ def member_acceptance_model(spark: SparkSession, root: str, cutoff: dt.datetime
     t = read_tables(spark, root, SOURCE_TABLES)
     run = new_run_dir(spark, "acceptance-model")
     store = TableStore(spark, f"{run}/tables")
-    model, validation_loss, scored = models.fit_acceptance_model(
-        t["event_rsvps"], t["memberships"], t["team_events"], cutoff, persist=stored(store))
-    model.write().save(f"{run}/model")
+
+    def reload(model: PipelineModel) -> PipelineModel:
+        model.write().save(f"{run}/model")
+        return PipelineModel.load(f"{run}/model")
+
+    _, validation_loss, scored = models.fit_acceptance_model(
+        t["event_rsvps"], t["memberships"], t["team_events"], cutoff, persist=stored(store), reload=reload)
     store.write("validation", spark.createDataFrame([(cutoff, validation_loss)],
                                                     "cutoff timestamp, validation_log_loss double"))
     store.write("scores", scored)

@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.operators import privacy
-from turnout.operators.silver import silver_event_rsvps, silver_memberships
-from turnout.plans.layers import write_counted
+from turnout.plans.layers import SILVER_BUILDERS, write_counted
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir, use_utc
 from turnout.sources.tables import SOURCE_TABLES, read_table, read_tables
@@ -27,6 +26,7 @@ DEFAULT_PRECISION = {"responded_at": "day"}
 
 MAPPING = "surrogate_keys"
 HIGH_WATER = "surrogate_high_water"
+OLDER_VERSIONS = "older_versions"
 
 
 def update_surrogate_keys(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
@@ -51,6 +51,16 @@ def surrogate_key_assignment(spark: SparkSession, root: str) -> DataFrame:
     return update_surrogate_keys(spark, read_tables(spark, root, SOURCE_TABLES), store)
 
 
+def surrogate_rsvp_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Store the key mapping, then RSVP facts that carry its surrogate ids and no natural ones."""
+    use_utc(spark)
+    tables = read_tables(spark, root, SOURCE_TABLES)
+    store = TableStore(spark, new_run_dir(spark, "surrogate-facts"))
+    mapping = update_surrogate_keys(spark, tables, store)
+    store.write("rsvp_facts", privacy.surrogate_facts(tables["event_rsvps"], mapping))
+    return store.read("rsvp_facts")
+
+
 def pseudonymised_rsvps(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Write tokenised RSVP facts and the separate identity table; return the facts."""
     use_utc(spark)
@@ -64,6 +74,8 @@ def erase(spark: SparkSession, requests: DataFrame, bronze: TableStore, silver:
     """Rewrite bronze and silver without erased rows and delete their older versions.
 
     Returns ``(table_name, n_before, n_erased, n_after)`` per source table.
+    Versions written by earlier runs still hold erased rows; their paths go to
+    the bronze table ``older_versions``, for the operator to delete.
     Running the same requests again erases nothing more.
     """
     before = {n: bronze.read(n) for n in SOURCE_TABLES}
@@ -73,14 +85,13 @@ def erase(spark: SparkSession, requests: DataFrame, bronze: TableStore, silver:
         n_before = before[name].count()
         n_after = write_counted(bronze, name, kept[name])
         report.append((name, n_before, n_before - n_after, n_after))
-    silver_builds = {"memberships": ("memberships", silver_memberships),
-                     "event_rsvps": ("event_rsvps", silver_event_rsvps)}
-    for name in SOURCE_TABLES:
-        bronze.remove_superseded(name)
-    for name, (source, build) in silver_builds.items():
+    older = [path for name in SOURCE_TABLES for path in bronze.remove_superseded(name)[1]]
+    for name, (source, build) in SILVER_BUILDERS.items():
         if silver.exists(name):
             silver.write(name, build(bronze.read(source)))
-            silver.remove_superseded(name)
+            older += silver.remove_superseded(name)[1]
+    if older:
+        bronze.write(OLDER_VERSIONS, spark.createDataFrame([(path,) for path in older], "path string"))
     return report
 
 
@@ -91,8 +102,8 @@ def erase_subjects(spark: SparkSession, root: str) -> DataFrame:
     bronze, silver = TableStore(spark, f"{run}/bronze"), TableStore(spark, f"{run}/silver")
     for name in SOURCE_TABLES:
         bronze.write(name, read_table(spark, root, name))
-    silver.write("memberships", silver_memberships(bronze.read("memberships")))
-    silver.write("event_rsvps", silver_event_rsvps(bronze.read("event_rsvps")))
+    for name, (source, build) in SILVER_BUILDERS.items():
+        silver.write(name, build(bronze.read(source)))
     report = erase(spark, read_table(spark, root, "erasure_requests"), bronze, silver)
     return spark.createDataFrame(report, "table_name string, n_before bigint, n_erased bigint, n_after bigint")
 
@@ -100,7 +111,9 @@ def erase_subjects(spark: SparkSession, root: str) -> DataFrame:
 def purge(store: TableStore, name: str, as_of: dt.datetime, days: int) -> DataFrame:
     """Rewrite stored ``name`` keeping answers inside the retention period; delete the old version."""
     store.write(name, privacy.retain(store.read(name), as_of, days))
-    store.remove_superseded(name)
+    older = store.remove_superseded(name)[1]
+    if older:  # written by earlier runs, and left to the operator
+        store.write(OLDER_VERSIONS, store.spark.createDataFrame([(path,) for path in older], "path string"))
     return store.read(name)
 
 

@@ -26,7 +26,7 @@ def read_tables(spark: SparkSession, root: str, names=SOURCE_TABLES) -> dict[str
     return {name: read_table(spark, root, name) for name in names}
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,7 +47,7 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     parent, _, base = path.rpartition("/")
     return reader.option("pathGlobFilter", base).parquet(parent)
