@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.batches import slices
+from turnout.llm.batches import slices, small_enough
 
 FILE_BYTES = 1 << 30
 DATE = "1970-01-01T00:00:00Z"
@@ -95,6 +95,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_byt
         F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = payloads.join(firsts, "sha1").where("page_id IS NOT NULL").groupBy("page_id", "sha1").agg(
         F.first("first_id").alias("first_id"))
+    repeated.write.parquet(f"{folder}/repeats")
+    repeated = small_enough(pages.sparkSession.read.schema(repeated.schema).parquet(f"{folder}/repeats"))
     marked = pages.withColumn("sha1", F.unhex(F.sha1(F.encode("html", "UTF-8")))).join(
         repeated.withColumn("known", F.lit(True)), ["page_id", "sha1"], "left")
     ordered = marked.select("page_id", "url", "html", "first_id", "known").repartitionByRange(
