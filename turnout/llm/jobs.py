@@ -66,7 +66,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for each document, by a model fitted on labels that aren't held out."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     model = quality.train(documents, read_table(spark, root, "labels"))
-    return quality.score_documents(documents, model).select("doc_id", quality.held_out().alias("held_out"), "score", "predicted")
+    return quality.score_documents(documents, model, keep=["doc_id"]).select("doc_id", quality.held_out().alias("held_out"), "score", "predicted")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -161,21 +161,23 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS
     return fit(list(zip(*split, strict=True)), table["quality"].to_numpy().astype(float))
 
 
-def score_documents(documents: DataFrame, model: FactorisationMachine, threshold: float = 0.3) -> DataFrame:
-    """All columns of ``documents`` with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` up, else 0).
+def score_documents(documents: DataFrame, model: FactorisationMachine, threshold: float = 0.3,
+                    keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``documents`` (all if not given) with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` up, else 0).
 
     Every text is scored whole. Null and empty texts get the score of a text without words. Columns of
     ``documents`` that have one of the two names are replaced.
     """
     documents = documents.drop("score", "predicted")
+    kept = [f for f in documents.schema if keep is None or f.name in keep]
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in slices(batches, "text"):
             scores = shared.value.score(batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
-                names=[*batch.schema.names, "score", "predicted"])
+                [*(batch[f.name] for f in kept), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
+                names=[*(f.name for f in kept), "score", "predicted"])
 
-    schema = StructType([*documents.schema, StructField("score", DoubleType()), StructField("predicted", IntegerType())])
+    schema = StructType([*kept, StructField("score", DoubleType()), StructField("predicted", IntegerType())])
     return documents.mapInArrow(run, schema)
