@@ -15,6 +15,7 @@ from turnout.session import new_run_dir
 
 SLICE_BYTES = 1 << 20
 BROADCAST_ROWS = 1_000_000
+BATCH_BYTES = 4 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -63,6 +64,11 @@ class CodeCache(dict):
         return codes
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches that tasks exchange with Python by bytes: texts differ too much in length for a row count."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def storing(spark: SparkSession, job: str) -> Callable[[str, DataFrame], DataFrame]:
     """A function that writes a named table to the shared checkpoint folder and returns it read back.
 

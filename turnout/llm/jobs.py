@@ -20,7 +20,7 @@ from turnout.llm import (
     url_filter,
     warc,
 )
-from turnout.llm.batches import storing, tokenizer_file
+from turnout.llm.batches import bound_batches, storing, tokenizer_file
 from turnout.session import new_run_dir
 from turnout.sources.tables import read_table
 
@@ -32,61 +32,66 @@ URL_RULES = [
 ]
 
 
+def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    bound_batches(spark)
+    return read_table(spark, root, name)
+
+
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licences found in each document."""
-    return licenses.scan_licenses(read_table(spark, root, "documents"))
+    return licenses.scan_licenses(_table(spark, root, "documents"))
 
 
 def sentencepiece_ids(spark: SparkSession, root: str) -> DataFrame:
     """``doc_id, token_ids, n_tokens`` of each document, with the text ``decoded`` from the ids."""
     path = tokenizer_file(SENTENCEPIECE_MODEL)
-    encoded = sentencepiece_fst.encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), path)
+    encoded = sentencepiece_fst.encode_documents(_table(spark, root, "documents").select("doc_id", "text"), path)
     return sentencepiece_fst.decode_documents(encoded.drop("text"), path)
 
 
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of near-equal vectors that have the same label."""
-    return embedding_join.near_vectors(read_table(spark, root, "embeddings"), storing(spark, "embedding-join"))
+    return embedding_join.near_vectors(_table(spark, root, "embeddings"), storing(spark, "embedding-join"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages found in documents; documents without any have no row."""
-    return decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return decontamination.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer version, after all documents are added as one batch."""
     totals = token_counts.TokenTotals(spark, new_run_dir(spark, "token-totals"))
-    counts = token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file(BYTE_LEVEL_TOKENIZER))
+    counts = token_counts.count_tokens(_table(spark, root, "documents"), tokenizer_file(BYTE_LEVEL_TOKENIZER))
     totals.commit("documents", token_counts.inserted(counts))
     return totals.totals()
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for each document, by a model fitted on labels that aren't held out."""
-    documents = read_table(spark, root, "documents").select("doc_id", "text")
-    model = quality.train(documents, read_table(spark, root, "labels"))
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    model = quality.train(documents, _table(spark, root, "labels"))
     return quality.score_documents(documents, model, keep=["doc_id"]).select("doc_id", quality.held_out().alias("held_out"), "score", "predicted")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """``doc_id, n_shingles, component_id``: groups of documents that share nine tenths of their word triples."""
-    return jaccard_join.similar_documents(read_table(spark, root, "documents"), storing(spark, "jaccard-join"))
+    return jaccard_join.similar_documents(_table(spark, root, "documents"), storing(spark, "jaccard-join"))
 
 
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """A verdict for each page's URL."""
-    return url_filter.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+    return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)
 
 
 def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token id files and return each document's place, length and checksum read from them."""
     folder = new_run_dir(spark, "token-files")
-    manifest = token_files.write_token_files(read_table(spark, root, "documents"), folder, tokenizer_file(BYTE_LEVEL_TOKENIZER))
+    manifest = token_files.write_token_files(_table(spark, root, "documents"), folder, tokenizer_file(BYTE_LEVEL_TOKENIZER))
     return token_files.read_token_files(manifest, folder)
 
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as WARC archives and return each record's size, digest and type read from them."""
     folder = new_run_dir(spark, "archives")
-    return warc.read_archives(warc.write_archives(read_table(spark, root, "pages"), folder), folder)
+    return warc.read_archives(warc.write_archives(_table(spark, root, "pages"), folder), folder)
