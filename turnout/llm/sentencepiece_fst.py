@@ -42,12 +42,19 @@ class PieceTransducer:
     def __init__(self, pieces: dict[str, int], scores: list[float], byte_ids: list[int], dummy_prefix: bool = True):
         self.ids, self.byte_ids, self.dummy_prefix = pieces, byte_ids, dummy_prefix
         self._merge_scores = {text: scores[i] for text, i in pieces.items()}
-        self.longest = max(map(len, pieces), default=1)
+        #: The length of the longest piece that begins with these three characters.
+        self._longest: dict[str, int] = {}
+        for piece in pieces:
+            if len(piece) > 2:
+                self._longest[piece[:3]] = max(len(piece), self._longest.get(piece[:3], 0))
         if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
             raise ValueError("pieces with white space after other characters are not supported")
         self._arcs: dict[tuple[str, str], bool] = {}
-        self.surfaces = {i: text.replace(SPACE, " ").encode() for text, i in pieces.items()}
-        self.surfaces.update({i: bytes([b]) for b, i in enumerate(byte_ids)})
+        self.surfaces = np.full(len(scores), b"", dtype=object)
+        for text, i in pieces.items():
+            self.surfaces[i] = text.replace(SPACE, " ").encode()
+        for b, i in enumerate(byte_ids):
+            self.surfaces[i] = bytes([b])
         letters = "".join(sorted({c for piece in pieces for c in piece if c.isalpha()}))
         mixed = {c for piece in pieces if any(x.isalpha() for x in piece) for c in piece.lstrip(SPACE) if not c.isalpha()}
         #: Characters that share no piece with a letter; no merge crosses the border between one of them and a letter.
@@ -94,9 +101,9 @@ class PieceTransducer:
 
     def shortest_path(self, text: str) -> list[str]:
         """The pieces on the path of finite weight, by depth-first search; dead ends are met once."""
-        ids, known, n = self.ids, self._arcs.get, len(text)
+        ids, known, longest, n = self.ids, self._arcs.get, self._longest.get, len(text)
         path: list[str] = []
-        ends: list[int] = [min(self.longest, n)]  # for each state on the path, the end of the next arc to try
+        ends: list[int] = [min(longest(text[:3], 2), n)]  # for each state on the path, the end of the next arc to try
         at, before, dead = 0, "", set()
         while at < n:
             for end in range(ends[-1], at, -1):
@@ -107,7 +114,7 @@ class PieceTransducer:
                         ends[-1] = end - 1
                         path.append(piece)
                         at, before = end, piece
-                        ends.append(min(at + self.longest, n))
+                        ends.append(min(at + longest(text[at:at + 3], 2), n))
                         break
             else:
                 ends.pop()
@@ -146,7 +153,8 @@ class PieceTransducer:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; ids without a surface write nothing, and broken UTF-8 gives U+FFFD."""
-        text = b"".join([self.surfaces.get(i, b"") for i in ids.tolist()]).decode("utf-8", "replace")
+        known = ids[(ids >= 0) & (ids < len(self.surfaces))]
+        text = b"".join(self.surfaces[known].tolist()).decode("utf-8", "replace")
         return text[1:] if self.dummy_prefix and text.startswith(" ") else text
 
 
