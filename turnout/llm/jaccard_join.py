@@ -86,14 +86,14 @@ def _sketches(percent: int, width: int) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _shingle_rows(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _with_shingles(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], width)
             yield pa.RecordBatch.from_arrays(
-                [batch["region"], batch["doc_id"],
+                [batch["region"], batch["doc_id"], batch["text"],
                  list_array(np.concatenate(sets).view(np.int64), np.array([len(s) for s in sets]))],
-                names=["region", "doc_id", "shingles"])
+                names=["region", "doc_id", "text", "shingles"])
     return run
 
 
@@ -196,31 +196,41 @@ def link_sets(sets: list[np.ndarray], percent: int, cell: int = CELL_DOCUMENTS)
     return np.array([groups.root(i) for i in range(len(sets))], dtype=np.int64)
 
 
-def _link_block(percent: int) -> Callable[[pa.Table], pa.Table]:
+def _link_block(percent: int, width: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         ids = table["doc_id"].to_numpy()
-        flat = table["shingles"].combine_chunks()
-        values, offsets = flat.values.to_numpy(zero_copy_only=False), flat.offsets.to_numpy()
-        roots = link_sets([values[a:b] for a, b in zip(offsets, offsets[1:], strict=False)], percent)
+        sets = [found for part in slices(table.to_batches(), "text") for found in shingle_sets(part["text"], width)]
+        roots = link_sets(sets, percent)
         linked = ids != ids[roots]
         return pa.table({"u": ids[roots][linked], "v": ids[linked]})
     return run
 
 
-def _blocks(members: DataFrame, percent: int, block: int) -> DataFrame:
-    """Add block pairs ``(a, b)`` to each member: those in which it meets all documents that it may link with."""
-    sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("pivot_id"))
-    small = members.join(sizes.where(F.col("n") <= block).select("region"), "region").select(
-        "region", F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"), "doc_id", "shingles")
-    large = sizes.where(F.col("n") > block)
-    pivots = members.join(large.select("region", F.col("pivot_id").alias("doc_id")), ["region", "doc_id"]).groupBy(
-        "region").agg(F.first("shingles").alias("pivot"))
+def _blocks(members: DataFrame, store: Callable[[str, DataFrame], DataFrame], percent: int, width: int,
+            block: int) -> DataFrame:
+    """Add block pairs ``(a, b)`` to each member: those in which it meets all documents that it may link with.
+
+    Sizes, pivots and shells are stored as small tables, so the joins with them leave the texts where they are.
+    """
+    large = store("large", members.groupBy("region").agg(
+        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("pivot_id")).where(F.col("n") > block))
+    if large.isEmpty():
+        return members.select("region", F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"), "doc_id", "text")
+    names = small_enough(large.select("region"))
+    small = members.join(names, "region", "left_anti").select(
+        "region", F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"), "doc_id", "text")
+    columns = "region long, doc_id long, text string, shingles array<long>"
+    first = small_enough(large.select("region", F.col("pivot_id").alias("doc_id")))
+    pivots = store("pivots", members.join(first, ["region", "doc_id"], "left_semi").select("region", "doc_id", "text").mapInArrow(
+        _with_shingles(width), columns).groupBy("region").agg(F.first("shingles").alias("pivot")))
+    sets = members.join(names, "region", "left_semi").select("region", "doc_id", "text").mapInArrow(_with_shingles(width), columns)
     shared = F.size(F.array_intersect("shingles", "pivot"))
     distance = 1 - shared / (F.size("shingles") + F.size("pivot") - shared)
-    shells = members.join(pivots, "region").select(
-        "region", "doc_id", "shingles", F.floor(distance / (1 - percent / 100 + 1e-9)).alias("shell"))
-    parts = shells.groupBy("region", "shell").agg(F.ceil(F.count(F.lit(1)) / F.lit(block // 2)).alias("parts"))
+    shells = sets.join(pivots, "region").select(
+        "region", "doc_id", "text", F.floor(distance / (1 - percent / 100 + 1e-9)).alias("shell"))
+    parts = small_enough(store("parts", shells.groupBy("region", "shell").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block // 2)).alias("parts"))))
     own = shells.join(parts, ["region", "shell"]).withColumn(
         "own", F.shiftleft("shell", 40) + F.pmod(F.xxhash64("doc_id"), "parts")).drop("parts")
     meets = own.withColumn("other_shell", F.explode(F.array(*[F.col("shell") + d for d in (-1, 0, 1)]))).join(
@@ -228,7 +238,7 @@ def _blocks(members: DataFrame, percent: int, block: int) -> DataFrame:
     meets = meets.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumn(
         "other", F.shiftleft("other_shell", 40) + F.col("part"))
     return small.unionByName(meets.select(
-        "region", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc_id", "shingles"))
+        "region", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc_id", "text"))
 
 
 def similar_documents(documents: DataFrame, store: Callable[[str, DataFrame], DataFrame], percent: int = 90,
@@ -259,10 +269,9 @@ def similar_documents(documents: DataFrame, store: Callable[[str, DataFrame], Da
     candidates = runs.where("key IS NULL").select("u", "v").unionByName(across).distinct()
     regions = store("regions", connected_components(candidates, lambda name, df: store(f"regions_{name}", df)).select(
         F.col("node").alias("doc_id"), F.col("root").alias("region")))
-    members = store("members", texts.join(small_enough(regions), "doc_id").mapInArrow(
-        _shingle_rows(width), "region long, doc_id long, shingles array<long>"))
-    near = _blocks(members, percent, block).groupBy("region", "a", "b").applyInArrow(
-        _link_block(percent), "u long, v long")
+    members = texts.join(small_enough(regions), "doc_id")
+    near = _blocks(members, store, percent, width, block).groupBy("region", "a", "b").applyInArrow(
+        _link_block(percent, width), "u long, v long")
     links = near.unionByName(repeats).distinct()
     groups = connected_components(links, lambda name, df: store(f"links_{name}", df))
     return sketches.join(groups, F.col("doc_id") == F.col("node"), "left").select(
