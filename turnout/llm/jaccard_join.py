@@ -5,7 +5,9 @@ works in three steps:
 
 1. *Regions.* Unlike texts are all at distance 1, so pivots alone cannot tell them apart. Each set is therefore cut
    by hash into more slices than two linked sets can have differences; by the pigeonhole principle linked sets have
-   an equal slice. Documents joined by equal slices form a region, and no link leaves a region.
+   an equal slice. More slices than needed are cut, so that linked sets have several equal ones, and each set can do
+   without its most frequent slices, which come from passages that many unlike documents share. Documents joined by the
+   other slices form a region, and no link leaves a region.
 2. *Shells.* A region too large for one task is cut by the distance to a pivot document. By the triangle inequality
    linked documents lie in the same or in neighbouring shells, so each block meets only those.
 3. *Voronoi cells.* Inside a task, pivots split the documents into cells, documents near a border are copied into
@@ -20,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.llm.batches import list_array, slices, small_enough
@@ -30,6 +32,10 @@ from turnout.operators.graph import connected_components
 BLOCK_DOCUMENTS = 2048
 CELL_DOCUMENTS = 256
 BAND_RATIO = 1.5
+#: Runs of equal keys are counted up to this length; longer ones are equally frequent.
+LONG_RUN = 4096
+#: The lowest bits of a slice key hold the band of set sizes that the slice was cut for.
+BAND_BITS = 7
 
 
 def _bands(percent: int) -> np.ndarray:
@@ -40,52 +46,90 @@ def _bands(percent: int) -> np.ndarray:
     return np.array(bounds, dtype=np.int64)
 
 
-def slice_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
-    """Keys of each set's slices; linked sets that differ have a key in common.
+def slice_keys(sets: list[np.ndarray], percent: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """``(keys, spare)``: the keys of each set's slices, and for each key how many keys of its band the set can spare.
 
-    If the smaller set has n elements, linked sets differ in at most n * (100 - percent) / percent of them. A band of
-    sizes is cut into more slices than that, plus spare ones, as an empty slice says nothing. Only a set with more
-    empty slices than spare ones uses them as keys too. A set that may be the larger one of a pair in the band
+    If the smaller set has n elements, linked sets differ in at most n * (100 - percent) / percent of them, and in no
+    more slices. A band of sizes is cut into a third more slices than that. Of its u slices that aren't empty, a set
+    shares all but that number with a linked one. So if all sets leave out their last slices in one common order, each
+    as many as it can spare, two linked sets still share the first of their equal slices. A set with too few slices that
+    aren't empty uses the empty ones as keys too and spares none. A set that may be the larger one of a pair in the band
     below also gets that band's slices.
     """
-    bounds, out = _bands(percent), []
+    bounds, out, spares = _bands(percent), [], []
     for found in sets:
-        n, keys = len(found), []
+        n, keys, spare = len(found), [], []
         own = int(np.searchsorted(bounds, n, side="right")) - 1
         band = own
         while n and band >= 0 and (band == own or (bounds[band + 1] - 1) * 100 >= n * percent):
             most = int(bounds[band + 1] - 1) * (100 - percent) // percent
-            spare = 2 + most // 50
             if most:
-                count = most + 1 + spare
+                count = most + most // 3 + 3
                 part = (found % np.uint64(count)).astype(np.int64)
                 sums = np.zeros(count, dtype=np.uint64)
                 np.add.at(sums, part, mix(found + np.uint64(band)))
                 used = np.bincount(part, minlength=count) > 0
-                if count - np.count_nonzero(used) > spare:
+                more = int(np.count_nonzero(used)) - most - 1
+                if more < 0:
                     used[:] = True
                 which = np.flatnonzero(used).astype(np.uint64)
-                keys.append(mix(sums[used] + mix(which * np.uint64(1009) + np.uint64(band))))
+                hashes = mix(sums[used] + mix(which * np.uint64(1009) + np.uint64(band)))
+                keys.append(hashes >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(band))
+                spare.append(np.full(len(which), max(more, 0), dtype=np.int32))
             band -= 1
         out.append(np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64))
-    return out
+        spares.append(np.concatenate(spare) if spare else np.zeros(0, dtype=np.int32))
+    return out, spares
 
 
 def _sketches(percent: int, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], width)
-            keys = slice_keys(sets, percent)
+            keys, spares = slice_keys(sets, percent)
+            lengths = np.array([len(k) for k in keys])
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                 pa.array(np.array([mix(s ^ np.uint64(77)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                list_array(np.concatenate(keys).view(np.int64), np.array([len(k) for k in keys])),
-            ], names=["doc_id", "n_shingles", "hash_a", "hash_b", "keys"])
+                list_array(np.concatenate(keys).view(np.int64), lengths),
+                list_array(np.concatenate(spares), lengths),
+            ], names=["doc_id", "n_shingles", "hash_a", "hash_b", "keys", "spares"])
     return run
 
 
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to rows sorted by key how often the key occurs, and leave out keys that occur once.
+
+    Counts end at ``LONG_RUN``, which bounds what a task holds. The first and the last key of a partition may go on in its
+    neighbours; they count as that frequent everywhere, so all rows of a key agree.
+    """
+    names = ["key", "doc_id", "spare"]
+    held, border, long_key = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)], None, None
+
+    def counted(columns, counts):
+        keep = counts > 1
+        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (*columns, counts)], names=[*names, "n"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = [np.concatenate([h, batch[name].to_numpy()]) for h, name in zip(held, names, strict=True)]
+        keys = rows[0]
+        border = keys[0] if border is None else border
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        lengths = np.diff(np.append(starts, len(keys)))
+        counts = np.repeat(np.minimum(lengths, LONG_RUN), lengths).astype(np.int32)
+        counts[(keys == border) | (keys == long_key if long_key is not None else False)] = LONG_RUN
+        end = int(starts[-1])
+        if keys[-1] == long_key or len(keys) - end >= LONG_RUN:
+            end, long_key = len(keys), keys[-1]
+        yield counted([c[:end] for c in rows], counts[:end])
+        held = [c[end:] for c in rows]
+    yield counted(held, np.full(len(held[0]), LONG_RUN, dtype=np.int32))
+
+
 def _shingle_rows(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in slices(batches, "text"):
@@ -243,15 +287,22 @@ def similar_documents(documents: DataFrame, store: Callable[[str, DataFrame], Da
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text"))
     sketches = store("sketches", texts.mapInArrow(
         _sketches(percent, width),
-        "doc_id long, n_shingles long, hash_a long, hash_b long, keys array<long>"))
+        "doc_id long, n_shingles long, hash_a long, hash_b long, keys array<long>, spares array<int>"))
     same = ["hash_a", "hash_b", "n_shingles"]
     known = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = known.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeats = store("repeats", known.select("doc_id", *same).join(firsts, same).where("first_id < doc_id").select(
         F.col("first_id").alias("u"), F.col("doc_id").alias("v")).distinct())
     entries = known.join(small_enough(repeats.select(F.col("v").alias("doc_id"))), "doc_id", "left_anti").select(
-        F.explode("keys").alias("key"), "doc_id")
-    runs = store("runs", entries.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").mapInArrow(
+        "doc_id", F.explode(F.arrays_zip("keys", "spares")).alias("slice")).select(
+        F.col("slice.keys").alias("key"), "doc_id", F.col("slice.spares").alias("spare"))
+    shared = entries.repartitionByRange("key", "doc_id").sortWithinPartitions("key").mapInArrow(
+        _shared_keys, "key long, doc_id long, spare int, n int")
+    frequent_first = Window.partitionBy("doc_id", F.col("key").bitwiseAND((1 << BAND_BITS) - 1)).orderBy(
+        F.desc("n"), F.desc("key"))
+    rare = store("rare", shared.withColumn("place", F.row_number().over(frequent_first)).where(
+        "place > spare").select("key", "doc_id"))
+    runs = store("runs", rare.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").mapInArrow(
         _runs, "u long, v long, key long"))
     borders = runs.where("key IS NOT NULL").select("key", "u")
     across = borders.join(borders.groupBy("key").agg(F.min("u").alias("first")), "key").where("first < u").select(
