@@ -217,3 +217,25 @@ def test_activity_catalog_matches_python(spark, root):
         want[lab] = (a + n, b + 1)
     assert got == want
     assert got["café racing"][1] >= 3 and "" in got
+
+
+def test_rows_follow_their_header(spark):
+    """Made-up files: columns moved, added and left out, and lines that can't be projected."""
+    team, made = "00000000-0000-4000-8000-000000000001", "2024-05-01 10:00:00"
+    files = {
+        "teams-1.csv": ["Created_At,extra, TEAM_ID ,group_activity,country_code", f'{made},x,{team},"a, ""b""",NLD',
+                        f"{made},x,{team},,NLDX", f'{made},x,{team},"open,NLD', f"{made},{team}"],
+        "teams-2.csv": ["team_id,group_activity,created_at,team_id", f"{team},run,{made},other"],
+        "other-1.csv": ["a", "1"],
+    }
+    rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)] + [("teams-3.csv", 2, "x")]
+    out = landing.conformed_lines(spark.createDataFrame(rows, "file_name string, line_number long, line string")).collect()
+    good = {(r.file_name, r.line_number): (r.field_values, r.failed_columns) for r in out if r.reason is None}
+    assert good == {
+        ("teams-1.csv", 2): ([team, 'a, "b"', "NLD", made], []),
+        ("teams-1.csv", 3): ([team, None, "NLDX", made], ["group_activity", "country_code"]),
+        ("teams-2.csv", 2): ([team, "run", None, made], ["country_code"]),
+    }
+    assert {(r.file_name, r.line_number): r.reason for r in out if r.reason} == {
+        ("teams-1.csv", 4): "open quote", ("teams-1.csv", 5): "number of fields differs from the header",
+        ("other-1.csv", 2): "unknown entity", ("teams-3.csv", 2): "no header"}

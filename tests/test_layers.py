@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import assert_same
 from turnout.plans import gold_jobs, layer_jobs, layers
+from turnout.plans.storage import TableStore
 from turnout.sources.tables import SOURCE_TABLES, read_tables
 
 SILVER_SQL = {
@@ -50,3 +51,7 @@ def test_a_failing_source_stops_only_what_depends_on_it(spark, root, tmp_path):
     failed = {key for key, o in outcomes.items() if not o.succeeded}
     assert failed == {("bronze", "team_events"), ("silver", "events"), ("gold", "event_stats")}
     assert "skipped" in outcomes["gold", "event_stats"].error
+    store = TableStore(spark, str(tmp_path / "runs"))
+    layers.store_outcomes(spark, list(outcomes.values()), store)
+    errors = {(r.layer, r.object_name) for r in store.read("outcomes").where("error IS NOT NULL").collect()}
+    assert errors == failed

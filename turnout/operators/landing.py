@@ -72,7 +72,7 @@ def well_formed(raw: Column) -> Column:
     return ~raw.startswith('"') | is_quoted(raw)
 
 
-def parsed_lines(export_lines: DataFrame) -> DataFrame:
+def split_lines(export_lines: DataFrame) -> DataFrame:
     """Distinct landed lines with entity, raw fields and whether the split re-forms the line.
 
     ``file_name, line_number, line, entity, fields, splits_cleanly``. Copies
@@ -84,7 +84,12 @@ def parsed_lines(export_lines: DataFrame) -> DataFrame:
         "file_name", "line_number", "line", file_entity("file_name").alias("entity"),
         fields.alias("fields"),
         (F.concat_ws(",", fields) == F.col("line")).alias("splits_cleanly"),
-    ).where(F.col("entity").isin(*ENTITY_COLUMNS))
+    )
+
+
+def parsed_lines(export_lines: DataFrame) -> DataFrame:
+    """``split_lines`` of the files of known entities."""
+    return split_lines(export_lines).where(F.col("entity").isin(*ENTITY_COLUMNS))
 
 
 def _by_entity(entity: Column, values: dict) -> Column:
@@ -174,21 +179,35 @@ def schema_conformance(export_lines: DataFrame) -> DataFrame:
 def conformed_lines(export_lines: DataFrame) -> DataFrame:
     """Data lines projected onto their entity's expected columns by header name.
 
-    ``file_name, line_number, entity, values``: ``values`` holds one field per
-    expected column in expected order, found through the file's header, so
-    added columns are dropped and missing ones are NULL.
+    ``file_name, line_number, entity, line, field_values, failed_columns, reason``: ``field_values`` has one text for each
+    expected column, NULL where the field is empty or the header lacks the column; other columns are dropped.
+    ``failed_columns`` names those that break their rule. ``reason`` says why a line can't be projected, else NULL.
     """
-    parsed = parsed_lines(export_lines)
-    heads = header_names(parsed).select("file_name", "names")
-    data = parsed.where(F.col("line_number") > 1).join(heads, "file_name")
-    expected = expected_names("entity")
-    def at_header(n):
-        pos = F.array_position(F.col("names"), n).cast("int")
-        return F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
-
-    values = F.transform(expected, at_header)
-    return data.select("file_name", "line_number", "entity",
-                       F.transform(values, lambda v: field_value(v)).alias("values"))
+    lines = split_lines(export_lines)
+    heads = header_names(lines).select("file_name", "names")
+    data = lines.where(F.col("line_number") > 1).join(heads, "file_name", "left")
+    expected, required, kinds = expected_names("entity"), column_required("entity"), column_kinds("entity")
+    closed = F.col("splits_cleanly") & F.forall("fields", well_formed)
+    reason = (F.when(~F.coalesce(F.col("entity").isin(*ENTITY_COLUMNS), F.lit(False)), "unknown entity")
+              .when(F.col("names").isNull(), "no header")
+              .when(~F.coalesce(closed, F.lit(False)), "open quote")
+              .when(F.size("fields") != F.size("names"), "number of fields differs from the header"))
+
+    def raw_field(name):
+        place = F.array_position("names", name).cast("int")
+        return F.when(place > 0, F.try_element_at("fields", F.greatest(place, F.lit(1))))
+
+    def fails(raw, i):
+        needed = F.try_element_at(required, i + 1)
+        return F.when(raw.isNull(), needed).otherwise(field_fails(raw, F.try_element_at(kinds, i + 1), needed))
+
+    data = data.select("file_name", "line_number", "entity", "line", reason.alias("reason"),
+                       F.transform(expected, raw_field).alias("raws"))
+    failed = F.transform("raws", fails)
+    return data.select(
+        "file_name", "line_number", "entity", "line",
+        F.transform("raws", lambda r: F.when(r != "", field_value(r))).alias("field_values"),
+        F.filter(expected, lambda n, i: F.try_element_at(failed, i + 1)).alias("failed_columns"), "reason")
 
 
 def shaped_keys(parsed: DataFrame) -> DataFrame:

@@ -38,6 +38,14 @@ def rsvp_change_apply(spark: SparkSession, root: str) -> DataFrame:
     return apply_feed(TableStore(spark, new_run_dir(spark, "rsvp-apply")), snapshot, feed)
 
 
+def rsvp_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return all versions of each RSVP row. The same feed always gives the same history."""
+    snapshot, feed = _feed(spark, root)
+    store = TableStore(spark, new_run_dir(spark, "rsvp-history"))
+    store.write("rsvp_history", changes.change_history(snapshot, feed))
+    return store.read("rsvp_history")
+
+
 def row_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts of inserted, updated, deleted and unchanged keys, recorded with the run."""
     snapshot, feed = _feed(spark, root)

@@ -31,6 +31,17 @@ def landing_value_errors(spark: SparkSession, root: str) -> DataFrame:
     return store.read(QUARANTINE).select("file_name", "line_number", "entity", "column_name")
 
 
+def conform_landed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows on their entity's expected columns, whatever the files' column order; other lines are quarantined."""
+    store = TableStore(spark, new_run_dir(spark, "conformed"))
+    store.write("checked_lines", landing.conformed_lines(_lines(spark, root)))
+    checked = store.read("checked_lines")
+    store.write(QUARANTINE, checked.where("reason IS NOT NULL").select(
+        "file_name", "line_number", "entity", "line", "reason"))
+    return checked.where("reason IS NULL").select(
+        "file_name", "line_number", "entity", "field_values", "failed_columns")
+
+
 def landing_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return landing.key_conflicts(_lines(spark, root), read_tables(spark, root, SOURCE_TABLES))
 

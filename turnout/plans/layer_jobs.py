@@ -16,10 +16,13 @@ from turnout.sources.tables import SOURCE_TABLES, read_table, read_tables
 
 
 def bronze_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Copy the four source tables into bronze; one row per table with the rows copied."""
+    """Copy the four source tables into bronze; one row per table with the rows copied. Fails if any copy fails."""
     use_utc(spark)
     bronze = TableStore(spark, new_run_dir(spark, "bronze"))
     outcomes = layers.bronze_snapshot(read_tables(spark, root), bronze)
+    errors = [f"{o.object_name}: {o.error}" for o in outcomes if not o.succeeded]
+    if errors:
+        raise RuntimeError("tables not copied: " + "; ".join(errors))
     return layers.outcomes_frame(spark, outcomes).select(
         layers.F.col("object_name").alias("table_name"), "n_rows")
 
@@ -49,8 +52,9 @@ def silver_event_rsvps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild every layer and report each object's outcome (14 rows)."""
+    """Rebuild every layer and report each object's outcome (14 rows). Error texts are stored beside the layers."""
     use_utc(spark)
     warehouse = new_run_dir(spark, "warehouse")
     outcomes = layers.full_refresh(spark, read_tables(spark, root, SOURCE_TABLES), warehouse)
+    layers.store_outcomes(spark, outcomes, TableStore(spark, f"{warehouse}/runs"))
     return layers.outcomes_frame(spark, outcomes)

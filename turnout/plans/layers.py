@@ -129,6 +129,13 @@ def full_refresh(spark: SparkSession, sources: dict[str, DataFrame], warehouse:
     return outcomes
 
 
+def store_outcomes(spark: SparkSession, outcomes: list[Outcome], store: TableStore) -> None:
+    """Keep a run's outcomes with their error texts."""
+    store.write("outcomes", spark.createDataFrame(
+        [(o.layer, o.object_name, o.succeeded, o.n_rows, o.error) for o in outcomes],
+        T.StructType([*OUTCOME_SCHEMA.fields, T.StructField("error", T.StringType())])))
+
+
 def outcomes_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     return spark.createDataFrame(
         [(o.layer, o.object_name, o.succeeded, o.n_rows) for o in outcomes], OUTCOME_SCHEMA)

@@ -9,6 +9,7 @@ versions they wrote, so removed rows do not linger in older files.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,8 @@ from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir, use_utc
 from turnout.sources.tables import SOURCE_TABLES, read_table, read_tables
 
-# Secret of the pseudonyms when none is given; deployments pass their own.
-DEFAULT_SECRET = "turnout-pseudonym-key"
+#: Session setting that holds the secret of the pseudonyms.
+SECRET_SETTING = "spark.turnout.pseudonym.secret"
 DEFAULT_RETENTION_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 DEFAULT_RETENTION_DAYS = 730
 DEFAULT_PRECISION = {"responded_at": "day"}
@@ -61,9 +62,14 @@ def surrogate_rsvp_facts(spark: SparkSession, root: str) -> DataFrame:
     return store.read("rsvp_facts")
 
 
-def pseudonymised_rsvps(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    """Write tokenised RSVP facts and the separate identity table; return the facts."""
+def pseudonymised_rsvps(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Write tokenised RSVP facts and the separate identity table; return the facts.
+
+    ``secret`` defaults to the session's ``spark.turnout.pseudonym.secret``. Without either, the run draws a secret of its
+    own and forgets it, so its tokens match those of no other run.
+    """
     use_utc(spark)
+    secret = secret or spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
     store = TableStore(spark, new_run_dir(spark, "pseudonymised"))
     store.write("member_identities", privacy.member_identities(read_table(spark, root, "memberships"), secret))
     store.write("rsvp_facts", privacy.pseudonymise_rsvps(read_table(spark, root, "event_rsvps"), secret))

@@ -10,28 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-HEX = "0123456789abcdef"
-
 
 def uuid_range_predicates(column: str, n_ranges: int = 16) -> list[str]:
-    """WHERE clauses that split lower-case UUID text keys into ``n_ranges`` ranges.
+    """WHERE clauses that split a UUID column, or one with lower-case UUID texts, into ``n_ranges`` ranges.
 
-    ``n_ranges`` must be 16 or 256 (one or two leading hex digits). NULL keys
-    fall in no range; required keys are never NULL.
+    The bare column is compared with whole UUIDs, so the database can use the column's index. ``n_ranges`` must be 16
+    or 256 (one or two leading hex digits). NULL keys fall in no range; required keys are never NULL.
     """
-    if n_ranges == 16:
-        bounds = list(HEX)
-    elif n_ranges == 256:
-        bounds = [a + b for a in HEX for b in HEX]
-    else:
+    if n_ranges not in (16, 256):
         raise ValueError("n_ranges must be 16 or 256")
-    preds = []
-    for i, lo in enumerate(bounds):
-        if i + 1 < len(bounds):
-            preds.append(f"LOWER({column}) >= '{lo}' AND LOWER({column}) < '{bounds[i + 1]}'")
-        else:
-            preds.append(f"LOWER({column}) >= '{lo}'")
-    return preds
+    digits = 1 if n_ranges == 16 else 2
+    bounds = [f"{i:0{digits}x}".ljust(8, "0") + "-0000-0000-0000-000000000000" for i in range(n_ranges)]
+    return [f"{column} < '{bounds[1]}'",
+            *[f"{column} >= '{lo}' AND {column} < '{hi}'" for lo, hi in zip(bounds[1:], bounds[2:], strict=False)],
+            f"{column} >= '{bounds[-1]}'"]
 
 
 def read_jdbc_by_uuid_ranges(spark: SparkSession, url: str, table: str, key: str,
