@@ -122,3 +122,11 @@ def test_licences_follow_their_sentences(table):
     assert got[1].sentence_ids == ["apache2", "apacheObey", "apacheCopy"] and got[1].licenses == ["Apache-2.0"]
     assert got[2].licenses == ["MIT", "CC-BY-NC"]
     assert [got[i].licenses for i in (3, 4, 5, 6)] == [[]] * 4 and got[6].n_unknown == 1
+
+
+def test_line_breaks_inside_legal_phrases(table):
+    texts = ["All rights\nreserved.", "// This is free and unencumbered software released into the public\n// domain.",
+             "Creative\n  Commons Attribution.", "It is in the public\ndomain."]
+    got = licenses.scan_licenses(table(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == [["all-rights-reserved"], ["Unlicense"], ["CC-BY"], []]
+    assert [r.n_unknown for r in got] == [0, 0, 0, 1]

@@ -74,8 +74,8 @@ RULES = (
 )
 
 #: Every known sentence holds one of these, so other sentences need no further look.
-LEGAL_WORDS = (r"(?i)licen[sc]e|permission|permitted|redistribut|copyright|warrant|all rights reserved|creative commons|cc0|"
-               r"cc[ -]by|attribution-|advertising materials|endorse or promote|unless required by|public domain")
+LEGAL_WORDS = (r"(?i)licen[sc]e|permission|permitted|redistribut|copyright|warrant|all\s+rights\s+reserved|creative\s+commons|cc0|"
+               r"cc(?:-|\s+)by|attribution-|advertising\s+materials|endorse\s+or\s+promote|unless\s+required\s+by|public\s+domain")
 
 
 def legal_sentences(text: Column) -> Column:
