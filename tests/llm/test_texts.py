@@ -130,3 +130,16 @@ def test_line_breaks_inside_legal_phrases(table):
     got = licenses.scan_licenses(table(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.licenses for r in got] == [["all-rights-reserved"], ["Unlicense"], ["CC-BY"], []]
     assert [r.n_unknown for r in got] == [0, 0, 0, 1]
+
+
+def test_sentences_report_all_their_licences(table):
+    texts = ["SPDX-License-Identifier: GPL-3.0-only",
+             "// SPDX-License-Identifier: MIT\n// Licensed under the Apache License, Version 2.0",
+             "/* SPDX-License-Identifier: (BSD-2-Clause OR GPL-2.0-only WITH Linux-syscall-note) */\nint main;",
+             "Released under the MIT License or licensed under the Apache License 2.0, and the logo under CC BY-SA.",
+             "CC BY 4.0 for texts, CC BY-NC-SA 4.0 for pictures, CC BY 4.0 for code"]
+    got = licenses.scan_licenses(table(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == [
+        ["GPL-3.0-only"], ["Apache-2.0", "MIT"], ["BSD-2-Clause", "GPL-2.0-only WITH Linux-syscall-note"],
+        ["Apache-2.0", "MIT", "CC-BY-SA"], ["CC-BY-NC-SA", "CC-BY"]]
+    assert got[1].sentence_ids == ["spdx:MIT", "apache2"] and got[4].sentence_ids == ["ccBy", "ccByNcSa", "ccBy"]

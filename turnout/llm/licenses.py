@@ -1,8 +1,9 @@
 """Licence scan by sentences: known licence sentences become identifiers, and rules match sequences of them.
 
-A text is cut into sentences, these are normalised, and each one that a known pattern fits gets its identifier. Rules are
-tried in order, from long licence texts to single notices; a rule that fits takes its identifiers out of the
-sequence, so a notice inside a full licence is not reported again. All steps are built-in column functions.
+A text is cut into sentences, these are normalised, and each one gives the identifiers of all known patterns that fit, in
+order. Rules are tried in order, from long licence texts to single notices; a rule that fits takes its identifiers out of
+the sequence, so a notice inside a full licence is not reported again. SPDX tags name their licences themselves. All
+steps are built-in column functions.
 """
 
 from __future__ import annotations
@@ -10,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Identifiers of licence sentences, with the pattern that a normalised sentence holds. The first that fits counts.
+#: Identifiers of licence sentences, with the pattern that a normalised sentence holds. Words count for the first that fits.
 SENTENCES = (
-    ("spdx", r"spdx-license-identifier: ?\S"),
     ("apache2", r"licensed under (the )?apache license,? (version )?2(\.0)?\b"),
     ("apacheObey", r"you may not use this file except in compliance with the license"),
     ("apacheCopy", r"you may obtain a copy of the license at"),
@@ -70,36 +70,50 @@ RULES = (
     ("GPL-2.0-only", "gpl2 gplHope? gplMore? gplCopy?"),
     ("MIT", "mit"), ("MPL-2.0", "mpl2"), ("CC0-1.0", "cc0"), ("CC-BY-NC-SA", "ccByNcSa"), ("CC-BY-NC-ND", "ccByNcNd"),
     ("CC-BY-NC", "ccByNc"), ("CC-BY-SA", "ccBySa"), ("CC-BY-ND", "ccByNd"), ("CC-BY", "ccBy"), ("Unlicense", "unlicense"),
-    ("SPDX", "spdx"), ("all-rights-reserved", "allRights"),
+    ("all-rights-reserved", "allRights"),
 )
 
+_SPDX_NAME = r"[a-z0-9](?:[a-z0-9.+:-]*[a-z0-9+])?"
+_SPDX_TERM = rf"\(*{_SPDX_NAME}\)*"
+#: An SPDX tag with its licence expression, and one licence in such an expression, with its exception.
+SPDX_TAG = rf"(?i)spdx-licen[sc]e-identifier:[ \t]*({_SPDX_TERM}(?:[ \t]+(?:and|or|with)[ \t]+{_SPDX_TERM})*)"
+SPDX_LICENSE = rf"(?i)(?<![a-z0-9.+:-])(?!(?:and|or|with)[ \t]){_SPDX_NAME}(?:[ \t]+with[ \t]+{_SPDX_NAME})?"
+
 #: Every known sentence holds one of these, so other sentences need no further look.
 LEGAL_WORDS = (r"(?i)licen[sc]e|permission|permitted|redistribut|copyright|warrant|all\s+rights\s+reserved|creative\s+commons|cc0|"
                r"cc(?:-|\s+)by|attribution-|advertising\s+materials|endorse\s+or\s+promote|unless\s+required\s+by|public\s+domain")
 
 
 def legal_sentences(text: Column) -> Column:
-    """The normalised sentences of a text that may be about licences, in order.
+    """The sentences of a text that may be about licences, in order and without comment marks at line starts.
 
-    A sentence ends at a full stop, question or exclamation mark or semicolon before white space, or at an empty line.
-    Comment marks at line starts go, white space becomes one space, and letters become lower case.
+    A sentence ends at a full stop, question or exclamation mark or semicolon before white space, at an empty line, or after
+    an SPDX tag.
     """
     plain = F.regexp_replace(text, r"(?m)^[ \t]*(?://+|#+|/?\*+/?|--+|;+|%+)[ \t]*", "")
-    parts = F.filter(F.split(plain, r"(?<=[.?!;])\s+|\n\s*\n"), lambda s: s.rlike(LEGAL_WORDS))
+    plain = F.regexp_replace(plain, SPDX_TAG, "$0\n\n")
+    return F.filter(F.split(plain, r"(?<=[.?!;])\s+|\n\s*\n"), lambda s: s.rlike(LEGAL_WORDS))
+
 
-    def normal(sentence: Column) -> Column:
-        quotes = F.translate(F.lower(F.regexp_replace(sentence, r"\s+", " ")), "“”‘’`'", '""""""')
-        return F.trim(F.replace(quotes, F.lit("licence"), F.lit("license")))
+def normalised(sentence: Column) -> Column:
+    """A sentence with single spaces, lower case letters, one kind of quotation mark and "license" in one spelling."""
+    quotes = F.translate(F.lower(F.regexp_replace(sentence, r"\s+", " ")), "“”‘’`'\x01", '""""""')
+    return F.trim(F.replace(quotes, F.lit("licence"), F.lit("license")))
 
-    return F.transform(parts, normal)
 
+def sentence_ids(sentence: Column) -> Column:
+    """The identifiers of all that a sentence says about licences, in order, or ``unknown`` alone.
 
-def sentence_id(sentence: Column) -> Column:
-    """The identifier of a normalised sentence, or ``unknown``."""
-    found = F
+    Each pattern in turn replaces the words that it fits by its identifier between marks, which no later one reads. An SPDX tag
+    gives ``spdx:`` with the name of each of its licences.
+    """
+    marked = normalised(F.regexp_replace(sentence, SPDX_TAG, " "))
     for name, pattern in SENTENCES:
-        found = found.when(sentence.rlike(pattern), F.lit(name))
-    return found.otherwise("unknown")
+        marked = F.regexp_replace(marked, pattern.replace(".{", r"[^\x01]{"), f"\x01{name}\x01")
+    named = F.regexp_extract_all(F.regexp_extract(sentence, SPDX_TAG, 1), F.lit(SPDX_LICENSE), F.lit(0))
+    found = F.concat(F.regexp_extract_all(marked, F.lit("\x01([^\x01]+)\x01"), F.lit(1)),
+                     F.transform(named, lambda name: F.concat(F.lit("spdx:"), name)))
+    return F.transform(F.array(found), lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit("unknown"))))[0]
 
 
 def _sequence(rule: str) -> str:
@@ -110,12 +124,13 @@ def _sequence(rule: str) -> str:
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """``doc_id, licenses, sentence_ids, n_unknown`` for each row of ``documents``.
 
-    ``licenses`` has each licence found in the whole text once, in the order of the rules. ``n_unknown`` counts sentences
-    with legal words that no pattern fits. Null and empty texts have empty lists.
+    ``licenses`` has each licence found in the whole text once, in the order of the rules, then those that only SPDX tags name.
+    ``n_unknown`` counts sentences with legal words that no pattern fits. Null and empty texts have empty lists.
     """
-    ids = F.coalesce(F.transform(legal_sentences(F.col("text")), sentence_id), F.array().cast("array<string>"))
+    ids = F.coalesce(F.flatten(F.transform(legal_sentences(F.col("text")), sentence_ids)), F.array().cast("array<string>"))
     found = documents.select(F.col("doc_id").cast("long"), ids.alias("sentence_ids"))
-    with_ids = F.filter("sentence_ids", lambda x: x != "unknown")
+    with_ids = F.filter("sentence_ids", lambda x: (x != "unknown") & ~F.startswith(x, F.lit("spdx:")))
+    tagged = F.transform(F.filter("sentence_ids", lambda x: F.startswith(x, F.lit("spdx:"))), lambda x: F.substring(x, 6, 2**31 - 1))
     rest = F.when(F.size(with_ids) > 0, F.concat(F.array_join(with_ids, " "), F.lit(" "))).otherwise("")
     found = found.withColumn("rest", rest).withColumn("licenses", F.array().cast("array<string>"))
     steps = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(_sequence(rule)).alias("pattern")) for name, rule in RULES])
@@ -125,5 +140,6 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         F.struct(F.regexp_replace(state["rest"], rule["pattern"], F.lit("")).alias("rest"),
                  F.array_append(state["licenses"], rule["name"]).alias("licenses"))).otherwise(state))
     return found.select(
-        "doc_id", F.when(F.col("rest") == "", F.col("licenses")).otherwise(F.array_distinct(matched["licenses"])).alias("licenses"),
+        "doc_id", F.array_distinct(F.concat(
+            F.when(F.col("rest") == "", F.col("licenses")).otherwise(matched["licenses"]), tagged)).alias("licenses"),
         "sentence_ids", F.size(F.filter("sentence_ids", lambda x: x == "unknown")).alias("n_unknown"))
