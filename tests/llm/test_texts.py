@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -143,3 +144,64 @@ def test_sentences_report_all_their_licences(table):
         ["GPL-3.0-only"], ["Apache-2.0", "MIT"], ["BSD-2-Clause", "GPL-2.0-only WITH Linux-syscall-note"],
         ["Apache-2.0", "MIT", "CC-BY-SA"], ["CC-BY-NC-SA", "CC-BY"]]
     assert got[1].sentence_ids == ["spdx:MIT", "apache2"] and got[4].sentence_ids == ["ccBy", "ccByNcSa", "ccBy"]
+
+
+def gnu_notice(name, version):
+    return (f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+            f"the Free Software Foundation{version}.\n\nThis program is distributed in the hope that it will be useful, but WITHOUT ANY "
+            "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
+            f"{name} for more details.\n\nYou should have received a copy of the GNU {name} along with this program.")
+
+
+def test_standard_notices(table):
+    later = " of the License, or (at your option) any later version"
+    bsd = ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:", "1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+           "the following disclaimer.", "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+           "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."]
+    advert = ("3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This "
+              "product includes software developed by Example Inc. and others.")
+    endorse = ("4. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived "
+               "from this software without specific prior written permission.")
+    as_is = ('THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, '
+             "BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY ARE DISCLAIMED.")
+    work = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = [
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+         "the License. You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by "
+         'applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT '
+         "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+         "permissions and limitations under the License."),
+        ("BSD-4-Clause", "\n".join([*bsd, advert, endorse, "", as_is])), ("BSD-3-Clause", "\n".join([*bsd, endorse, "", as_is])),
+        ("BSD-2-Clause", "\n".join([*bsd, "", as_is])),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+         'files (the "Software"), to deal in the Software without restriction, subject to the following conditions:\n\nThe above copyright '
+         "notice and this permission notice shall be included in all copies or substantial portions of the Software.\n\nTHE SOFTWARE IS "
+         'PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE '
+         "FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY."),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+         "provided that the above copyright notice and this permission notice appear in all copies.\n\nTHE SOFTWARE IS PROVIDED "
+         '"AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE.'),
+        ("AGPL-3.0", gnu_notice("Affero General Public License", ", either version 3" + later)),
+        ("LGPL-or-later", gnu_notice("Lesser General Public License", "; either version 2.1" + later)),
+        ("LGPL-or-later", gnu_notice("Library General Public License", "; either version 2" + later)),
+        ("LGPL", gnu_notice("Lesser General Public License", "; version 2.1")),
+        ("GPL-3.0-or-later", gnu_notice("General Public License", ", either version 3" + later)),
+        ("GPL-2.0-or-later", gnu_notice("General Public License", "; either version 2" + later)),
+        ("GPL-3.0-only", gnu_notice("General Public License", ", version 3")),
+        ("GPL-2.0-only", gnu_notice("General Public License", "; version 2")),
+        ("MIT", "This package is released under the MIT License."),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+        ("CC0-1.0", "You should have received a copy of the CC0 Public Domain Dedication along with this software."),
+        ("CC-BY-NC-SA", work.format("-NonCommercial-ShareAlike")), ("CC-BY-NC-ND", work.format("-NonCommercial-NoDerivatives")),
+        ("CC-BY-NC", work.format("-NonCommercial")), ("CC-BY-SA", work.format("-ShareAlike")),
+        ("CC-BY-ND", work.format("-NoDerivatives")), ("CC-BY", work.format("")),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("all-rights-reserved", "Copyright 2020 Example Ltd. All rights reserved.")]
+    assert {name for name, _ in notices} == {name for name, _ in licenses.RULES}
+    wrapped = [(i, "\n".join(" * " + line for part in text.split("\n") for line in textwrap.wrap(part, 60) or [""]))
+               for i, (_, text) in enumerate(notices)]
+    rows = [(i, text) for i, (_, text) in enumerate(notices)] + [(100 + i, text) for i, text in wrapped]
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(table(rows, "doc_id long, text string")).collect()}
+    assert got == {i: [notices[i % 100][0]] for i, _ in rows}

@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: What may stand between the name of a GNU licence and the number of its version, and what allows later versions.
+_UNTIL_VERSION = r"(?:(?!gnu |\bversion|\bv\.? ?\d)[^\x01]){1,60}(version|v)\.? ?"
+_OR_LATER = r"(\.\d)?(\+|( of the license)?,? or,? (\(?at your option\)?,? )?(any )?later)"
+
 #: Identifiers of licence sentences, with the pattern that a normalised sentence holds. Words count for the first that fits.
 SENTENCES = (
     ("apache2", r"licensed under (the )?apache license,? (version )?2(\.0)?\b"),
@@ -32,22 +36,22 @@ SENTENCES = (
     ("bsdAdvert", r"all advertising materials mentioning features or use of this software must display"),
     ("bsdAsIs", r"this software is provided by .{1,120} \"?as is\"? and any express or implied warranties"),
     ("agpl3", r"gnu affero general public license,? (as published .{1,60} )?(either )?(version|v) ?3"),
-    ("lgplLater", r"gnu (lesser|library) general public license.{1,60}(version|v) ?[23](\.[01])?( of the license)?,? or (\(at your option\) )?any later"),
+    ("lgplLater", rf"gnu (lesser|library) general public license{_UNTIL_VERSION}[23]{_OR_LATER}"),
     ("lgpl", r"gnu (lesser|library) general public license"),
-    ("gpl3Later", r"gnu general public license.{1,60}(version|v) ?3( of the license)?,? or (\(at your option\) )?any later"),
-    ("gpl2Later", r"gnu general public license.{1,60}(version|v) ?2( of the license)?,? or (\(at your option\) )?any later"),
-    ("gpl3", r"gnu general public license,? (as published .{1,60} )?(version|v) ?3"),
-    ("gpl2", r"gnu general public license,? (as published .{1,60} )?(version|v) ?2"),
+    ("gpl3Later", rf"gnu general public license{_UNTIL_VERSION}3{_OR_LATER}"),
+    ("gpl2Later", rf"gnu general public license{_UNTIL_VERSION}2{_OR_LATER}"),
+    ("gpl3", rf"gnu general public license{_UNTIL_VERSION}3"),
+    ("gpl2", rf"gnu general public license{_UNTIL_VERSION}2"),
     ("gplHope", r"distributed in the hope that it will be useful, but without any warranty"),
     ("gplCopy", r"you should have received a copy of the gnu (\w+ )?general public license"),
     ("gplMore", r"see the gnu (\w+ )?general public license for more details"),
     ("mpl2", r"subject to the terms of the mozilla public license,? (v\.|version) ?2"),
     ("cc0", r"(cc0|creative commons zero)"),
-    ("ccByNcSa", r"(cc[ -]by-nc-sa|attribution-noncommercial-sharealike)"),
-    ("ccByNcNd", r"(cc[ -]by-nc-nd|attribution-noncommercial-noderiv)"),
-    ("ccByNc", r"(cc[ -]by-nc|attribution-noncommercial)"),
-    ("ccBySa", r"(cc[ -]by-sa|attribution-sharealike)"),
-    ("ccByNd", r"(cc[ -]by-nd|attribution-noderiv)"),
+    ("ccByNcSa", r"(cc[ -]by-nc-sa|attribution- ?noncommercial- ?sharealike)"),
+    ("ccByNcNd", r"(cc[ -]by-nc-nd|attribution- ?noncommercial- ?noderiv)"),
+    ("ccByNc", r"(cc[ -]by-nc|attribution- ?noncommercial)"),
+    ("ccBySa", r"(cc[ -]by-sa|attribution- ?sharealike)"),
+    ("ccByNd", r"(cc[ -]by-nd|attribution- ?noderiv)"),
     ("ccBy", r"(cc[ -]by\b|creative commons attribution)"),
     ("unlicense", r"this is free and unencumbered software released into the public domain"),
     ("allRights", r"all rights reserved"),
@@ -62,8 +66,8 @@ RULES = (
     ("MIT", "mit? mitGrant mitKeep mitAsIs? mitLiability?"),
     ("ISC", "iscGrant iscAsIs?"),
     ("AGPL-3.0", "agpl3 gplHope? gplMore? gplCopy?"),
-    ("LGPL-or-later", "lgplLater gplHope? gplMore? gplCopy?"),
-    ("LGPL", "lgpl gplHope? gplMore? gplCopy?"),
+    ("LGPL-or-later", "lgplLater gplHope? lgpl? lgpl?"),
+    ("LGPL", "lgpl gplHope? lgpl? lgpl?"),
     ("GPL-3.0-or-later", "gpl3Later gplHope? gplMore? gplCopy?"),
     ("GPL-2.0-or-later", "gpl2Later gplHope? gplMore? gplCopy?"),
     ("GPL-3.0-only", "gpl3 gplHope? gplMore? gplCopy?"),
@@ -87,12 +91,12 @@ LEGAL_WORDS = (r"(?i)licen[sc]e|permission|permitted|redistribut|copyright|warra
 def legal_sentences(text: Column) -> Column:
     """The sentences of a text that may be about licences, in order and without comment marks at line starts.
 
-    A sentence ends at a full stop, question or exclamation mark or semicolon before white space, at an empty line, or after
-    an SPDX tag.
+    A sentence ends at a full stop, question or exclamation mark before white space, at an empty line, or after an SPDX tag. It
+    goes on after "v." and the short forms in company names, which licence notices hold in mid-sentence.
     """
     plain = F.regexp_replace(text, r"(?m)^[ \t]*(?://+|#+|/?\*+/?|--+|;+|%+)[ \t]*", "")
     plain = F.regexp_replace(plain, SPDX_TAG, "$0\n\n")
-    return F.filter(F.split(plain, r"(?<=[.?!;])\s+|\n\s*\n"), lambda s: s.rlike(LEGAL_WORDS))
+    return F.filter(F.split(plain, r"(?<=[.?!])(?<!\b(?i:v|inc|ltd|co|corp)\.)\s+|\n\s*\n"), lambda s: s.rlike(LEGAL_WORDS))
 
 
 def normalised(sentence: Column) -> Column:
