@@ -108,3 +108,12 @@ def test_urls_follow_rules_then_words(table):
     assert got[2][:3] == ("b.net", "", None) and got[3][:3] == got[4][:3] == ("", "", None) and got[5][:2] == ("o.org", "/p")
     assert {v[3] for v in got.values()} <= {"allow", "block"}
     assert url_filter.split_words("redcar", {"red": -1.0, "car": -1.0, "redc": -3.0}) == ["red", "car"]
+
+
+def test_hosts_are_split_with_every_word(table):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    common = " ".join(a + b + c + d for a in letters for b in letters for c in letters for d in "bcdf")  # 70,304 made-up words
+    pages = table([(1, f"<p>{common}</p> {common} redcar pet")], "page_id long, html string")
+    hosts = table([("redcarpet.org", 1, 0), ("", 0, 0), ("7.x", 0, 1)], "name string, a long, b long")
+    got = {r.name: r.words for r in url_filter.host_words(hosts, url_filter.word_counts(pages)).collect()}
+    assert got["redcarpet.org"][:2] == ["host:redcar", "host:pet"] and got[""] == [] and got["7.x"] == ["host:7", "host:x"]

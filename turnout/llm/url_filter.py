@@ -3,6 +3,9 @@
 Hosts often join words without a break. The most likely split under word frequencies is found by the Viterbi
 algorithm. The judgement is a multinomial naive Bayes model over the words of host and path, learned from the URLs that
 the rules decide, so it extends the rules to places that they do not name.
+
+Word counts and weights stay tables and are joined to the distinct hosts and paths, so their size has no bound. A URL's
+score is the sum of the scores of its host and its path.
 """
 
 from __future__ import annotations
@@ -10,17 +13,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY = 50_000
+from turnout.llm.batches import small_enough, storing
+
 MODEL_TOKENS = 200_000
+BROADCAST_WORDS = 200_000
 LONGEST_WORD = 24
 _TOKENS = re.compile(r"[^\W_]+")
+_LETTERS = re.compile(r"[a-z]+")
 
 
 @dataclass(frozen=True)
@@ -52,18 +57,19 @@ def matching_rule(rules: list[Rule], part: str) -> Column:
     return found
 
 
-def word_frequencies(pages: DataFrame, limit: int = VOCABULARY) -> dict[str, float]:
-    """Log frequencies of the ``limit`` most frequent words in the visible text of all pages."""
+def word_counts(pages: DataFrame) -> DataFrame:
+    """``word, n``: how often each word occurs in the visible text of all pages."""
     text = F.lower(F.regexp_replace("html", "<[^>]*>", " "))
     words = pages.select(F.explode(F.regexp_extract_all(text, F.lit(f"[a-z]{{2,{LONGEST_WORD}}}"), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit).collect()
-    total = sum(r["count"] for r in top)
-    return {r["word"]: float(np.log(r["count"] / total)) for r in top}
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def split_words(name: str, frequencies: dict[str, float]) -> list[str]:
-    """The most likely words that make up ``name``. Unknown letters cost more than any word; equals: the longest last word."""
-    unknown = min(frequencies.values(), default=0.0) - 5
+def split_words(name: str, frequencies: dict[str, float], rarest: float | None = None) -> list[str]:
+    """The most likely words that make up ``name``. Unknown letters cost more than any word; equals: the longest last word.
+
+    ``rarest`` is the lowest log frequency of all words, if ``frequencies`` has only those that ``name`` can hold.
+    """
+    unknown = (min(frequencies.values(), default=0.0) if rarest is None else rarest) - 5
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = [(best[end - 1][0] + unknown, end - 1)]
@@ -79,47 +85,60 @@ def split_words(name: str, frequencies: dict[str, float]) -> list[str]:
     return words[::-1]
 
 
-def _words_of(frequencies: dict[str, float]):
-    """A function that gives the words of a host and a path; numbers count as one word."""
-    split = lru_cache(maxsize=100_000)(lambda host: [
-        f"host:{w}" for label in _TOKENS.findall(host) for w in split_words(label, frequencies)])
-    return lambda host, path: [*split(host), *("path:" + ("0" if t.isdigit() else t) for t in _TOKENS.findall(path.lower()))]
+def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``hosts`` (``name, a, b``) with the ``words`` of each host, split by the full ``counts`` of words."""
+    total, least = counts.agg(F.sum("n"), F.min("n")).first()
+    rarest = float(np.log(least / total)) if total else 0.0
 
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, host in enumerate(batch["name"].to_pylist()):
+                found = {run[i:j] for run in _LETTERS.findall(host) for i in range(len(run))
+                         for j in range(i + 2, min(i + LONGEST_WORD, len(run)) + 1)}
+                found.add(host)  # keeps hosts without any known word in the join
+                one = batch.take(pa.array([row] * len(found)))
+                yield pa.RecordBatch.from_arrays([*one.columns, pa.array(sorted(found), pa.string())], names=["name", "a", "b", "word"])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = []
+            for host, known in zip(batch["name"].to_pylist(), batch["known"].to_pylist(), strict=True):
+                frequencies = {k["word"]: float(np.log(k["n"] / total)) for k in known}
+                words.append([f"host:{w}" for label in _TOKENS.findall(host) for w in split_words(label, frequencies, rarest)])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("name", "a", "b")), pa.array(words, pa.list_(pa.string()))],
+                                             names=["name", "a", "b", "words"])
 
-@dataclass
-class UrlJudge:
-    """Word frequencies with the naive Bayes weights of words: positive ones speak for blocking."""
+    known = hosts.mapInArrow(parts, "name string, a long, b long, word string").join(counts, "word", "left").groupBy(
+        "name", "a", "b").agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n"))).alias("known"))
+    return known.mapInArrow(split, "name string, a long, b long, words array<string>")
 
-    frequencies: dict[str, float]
-    prior: float
-    weights: dict[str, float]
-    unseen: float = 0.0
 
+def path_words(paths: DataFrame) -> DataFrame:
+    """``paths`` (``name, a, b``) with the ``words`` of each path; numbers count as one word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [["path:" + ("0" if t.isdigit() else t) for t in _TOKENS.findall(p.lower())] for p in batch["name"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(words, pa.list_(pa.string()))], names=["name", "a", "b", "words"])
 
-def train(urls: DataFrame, frequencies: dict[str, float], limit: int = MODEL_TOKENS) -> UrlJudge:
-    """Learn from all rows of ``urls`` (``host, path, verdict``) that have a verdict.
+    return paths.mapInArrow(run, "name string, a long, b long, words array<string>")
 
-    The counts cover all of them; the model keeps the ``limit`` most frequent words, which bounds its size.
-    Without examples of both verdicts the judge allows everything.
-    """
-    known = urls.where("verdict IS NOT NULL").select("host", "path", (F.col("verdict") == "block").alias("block"))
-    sizes = {r["block"]: r["count"] for r in known.groupBy("block").count().collect()}
-    if len(sizes) < 2:
-        return UrlJudge(frequencies, -1.0, {})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of = _words_of(frequencies)
-        for batch in batches:
-            words = [words_of(h, p) for h, p in zip(batch["host"].to_pylist(), batch["path"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), batch["block"]], names=["words", "block"])
+def word_weights(places: DataFrame) -> tuple[float, float, DataFrame]:
+    """``(prior, unseen, weights)`` of the naive Bayes model: positive weights speak for blocking.
 
-    words = known.mapInArrow(run, "words array<string>, block boolean").select(F.explode("words").alias("word"), "block")
-    counts = words.groupBy("word").agg(F.count_if("block").alias("b"), F.count_if(~F.col("block")).alias("a"))
-    totals = counts.agg(F.sum("b").alias("b"), F.sum("a").alias("a"), F.count(F.lit(1)).alias("n")).first()
-    top = counts.orderBy(F.desc(F.col("a") + F.col("b")), "word").limit(limit).collect()
-    base = np.log((totals["a"] + totals["n"]) / (totals["b"] + totals["n"]))
-    return UrlJudge(frequencies, float(np.log(sizes[True] / sizes[False])),
-                    {r["word"]: float(np.log((r["b"] + 1) / (r["a"] + 1)) + base) for r in top}, float(base))
+    ``places`` has the ``words`` of each distinct host and path and how many URLs with it the rules allow (``a``) and block
+    (``b``). Without examples of both verdicts the judge allows everything.
+    """
+    allowed, blocked = places.where("kind = 'host'").agg(F.sum("a"), F.sum("b")).first()
+    counts = places.where("a + b > 0").select(F.explode("words").alias("word"), "a", "b").groupBy("word").agg(
+        F.sum("a").alias("a"), F.sum("b").alias("b"))
+    if not allowed or not blocked:
+        return -1.0, 0.0, counts.select("word", F.lit(0.0).alias("weight")).limit(0)
+    totals = counts.agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.count(F.lit(1)).alias("n")).first()
+    unseen = float(np.log(((totals["a"] or 0) + totals["n"]) / ((totals["b"] or 0) + totals["n"]))) if totals["n"] else 0.0
+    counts = counts.orderBy(F.desc(F.col("a") + F.col("b")), "word").limit(MODEL_TOKENS)
+    weight = F.log((F.col("b") + 1) / (F.col("a") + 1)) + unseen
+    return float(np.log(blocked / allowed)), unseen, counts.select("word", weight.alias("weight"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -132,17 +151,24 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     urls = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
     urls = urls.withColumn("rule", matching_rule(rules, "name")).withColumn("verdict", matching_rule(rules, "verdict"))
-    model = pages.sparkSession.sparkContext.broadcast(train(urls, word_frequencies(pages)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = model.value
-        words_of = _words_of(judge.frequencies)
-        for batch in batches:
-            scores = [judge.prior + sum(judge.weights.get(w, judge.unseen) for w in words_of(h, p))
-                      for h, p in zip(batch["host"].to_pylist(), batch["path"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             names=[*batch.schema.names, "score"])
-
-    judged = urls.mapInArrow(run, "page_id long, host string, path string, rule string, verdict string, score double")
-    verdict = F.coalesce("verdict", F.when(F.col("score") > 0, "block").otherwise("allow"))
-    return judged.withColumn("verdict", verdict)
+    store = storing(pages.sparkSession, "judged-urls")
+
+    def places(kind: str) -> DataFrame:
+        return urls.groupBy(F.col(kind).alias("name")).agg(
+            F.count_if(F.col("verdict") == "allow").alias("a"), F.count_if(F.col("verdict") == "block").alias("b"))
+
+    hosts = host_words(places("host"), store("words", word_counts(pages))).withColumn("kind", F.lit("host"))
+    found = store("places", hosts.unionByName(path_words(places("path")).withColumn("kind", F.lit("path"))))
+    prior, unseen, weights = word_weights(found)
+    weights = small_enough(store("weights", weights), BROADCAST_WORDS)
+    words = found.select("kind", "name", F.explode_outer("words").alias("word")).join(weights, "word", "left")
+    weight = F.coalesce("weight", F.when(F.col("word").isNotNull(), F.lit(unseen)))
+    # Sums in a fixed order are the same in each run.
+    scores = store("scores", words.groupBy("kind", "name").agg(F.aggregate(
+        F.array_sort(F.collect_list(weight)), F.lit(0.0), lambda total, x: total + x).alias("score")))
+    host_scores, path_scores = (scores.where(F.col("kind") == kind).select(F.col("name").alias(kind), F.col("score").alias(f"{kind}_score"))
+                                for kind in ("host", "path"))
+    judged = urls.join(small_enough(host_scores, BROADCAST_WORDS), "host").join(path_scores, "path")
+    score = F.lit(prior) + F.col("host_score") + F.col("path_score")
+    verdict = F.coalesce("verdict", F.when(score > 0, "block").otherwise("allow"))
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), score.alias("score"))
