@@ -114,6 +114,15 @@ def test_hosts_are_split_with_every_word(table):
     letters = "abcdefghijklmnopqrstuvwxyz"
     common = " ".join(a + b + c + d for a in letters for b in letters for c in letters for d in "bcdf")  # 70,304 made-up words
     pages = table([(1, f"<p>{common}</p> {common} redcar pet")], "page_id long, html string")
-    hosts = table([("redcarpet.org", 1, 0), ("", 0, 0), ("7.x", 0, 1)], "name string, a long, b long")
-    got = {r.name: r.words for r in url_filter.host_words(hosts, url_filter.word_counts(pages)).collect()}
-    assert got["redcarpet.org"][:2] == ["host:redcar", "host:pet"] and got[""] == [] and got["7.x"] == ["host:7", "host:x"]
+    hosts = table([(1, "redcarpet.org"), (2, ""), (3, "7.x")], "id long, name string")
+    got = {r.id: r.words for r in url_filter.host_words(hosts, url_filter.word_counts(pages)).collect()}
+    assert got[1][:2] == ["host:redcar", "host:pet"] and got[2] == [] and got[3] == ["host:7", "host:x"]
+
+
+def test_rare_url_words_count(table):
+    frequent = "/".join(f"w{i}" for i in range(200_001))  # a made-up path with more words than a small model would hold
+    urls = [f"http://a.net/{frequent}/{frequent}/seldom", "http://a.com/x", "http://b.org/seldom", "http://b.org/never"]
+    pages = table([(i, u, "<p>words</p>") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("com", "/", "allow")]
+    scores = {r.page_id: r.score for r in url_filter.judge_urls(pages, rules).collect()}
+    assert np.isclose(scores[2] - scores[3], np.log(2))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from turnout.llm.batches import small_enough, storing
 
-MODEL_TOKENS = 200_000
 BROADCAST_WORDS = 200_000
 LONGEST_WORD = 24
 _TOKENS = re.compile(r"[^\W_]+")
@@ -86,57 +85,56 @@ def split_words(name: str, frequencies: dict[str, float], rarest: float | None =
 
 
 def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
-    """``hosts`` (``name, a, b``) with the ``words`` of each host, split by the full ``counts`` of words."""
+    """``id, words`` for each of ``hosts`` (``id, name``), split by the full ``counts`` of words."""
     total, least = counts.agg(F.sum("n"), F.min("n")).first()
     rarest = float(np.log(least / total)) if total else 0.0
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, host in enumerate(batch["name"].to_pylist()):
+            for key, host in zip(batch["id"].to_pylist(), batch["name"].to_pylist(), strict=True):
                 found = {run[i:j] for run in _LETTERS.findall(host) for i in range(len(run))
                          for j in range(i + 2, min(i + LONGEST_WORD, len(run)) + 1)}
-                found.add(host)  # keeps hosts without any known word in the join
-                one = batch.take(pa.array([row] * len(found)))
-                yield pa.RecordBatch.from_arrays([*one.columns, pa.array(sorted(found), pa.string())], names=["name", "a", "b", "word"])
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(found), pa.int64()), pa.array(sorted(found), pa.string())],
+                                                 names=["id", "word"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = []
             for host, known in zip(batch["name"].to_pylist(), batch["known"].to_pylist(), strict=True):
-                frequencies = {k["word"]: float(np.log(k["n"] / total)) for k in known}
+                frequencies = {k["word"]: float(np.log(k["n"] / total)) for k in known or ()}
                 words.append([f"host:{w}" for label in _TOKENS.findall(host) for w in split_words(label, frequencies, rarest)])
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("name", "a", "b")), pa.array(words, pa.list_(pa.string()))],
-                                             names=["name", "a", "b", "words"])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(words, pa.list_(pa.string()))], names=["id", "words"])
 
-    known = hosts.mapInArrow(parts, "name string, a long, b long, word string").join(counts, "word", "left").groupBy(
-        "name", "a", "b").agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n"))).alias("known"))
-    return known.mapInArrow(split, "name string, a long, b long, words array<string>")
+    hosts = hosts.select("id", "name")
+    known = hosts.mapInArrow(parts, "id long, word string").join(counts, "word").groupBy("id").agg(
+        F.collect_list(F.struct("word", "n")).alias("known"))
+    return hosts.join(known, "id", "left").mapInArrow(split, "id long, words array<string>")
 
 
 def path_words(paths: DataFrame) -> DataFrame:
-    """``paths`` (``name, a, b``) with the ``words`` of each path; numbers count as one word."""
+    """``id, words`` for each of ``paths`` (``id, name``); numbers count as one word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [["path:" + ("0" if t.isdigit() else t) for t in _TOKENS.findall(p.lower())] for p in batch["name"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(words, pa.list_(pa.string()))], names=["name", "a", "b", "words"])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(words, pa.list_(pa.string()))], names=["id", "words"])
 
-    return paths.mapInArrow(run, "name string, a long, b long, words array<string>")
+    return paths.select("id", "name").mapInArrow(run, "id long, words array<string>")
 
 
-def word_weights(places: DataFrame) -> tuple[float, float, DataFrame]:
+def word_weights(places: DataFrame, words: DataFrame) -> tuple[float, float, DataFrame]:
     """``(prior, unseen, weights)`` of the naive Bayes model: positive weights speak for blocking.
 
-    ``places`` has the ``words`` of each distinct host and path and how many URLs with it the rules allow (``a``) and block
-    (``b``). Without examples of both verdicts the judge allows everything.
+    ``places`` has each distinct host and path and how many URLs with it the rules allow (``a``) and block (``b``), and ``words``
+    has their words by ``id``. Without examples of both verdicts the judge allows everything.
     """
     allowed, blocked = places.where("kind = 'host'").agg(F.sum("a"), F.sum("b")).first()
-    counts = places.where("a + b > 0").select(F.explode("words").alias("word"), "a", "b").groupBy("word").agg(
+    known = places.where("a + b > 0").select("id", "a", "b").join(words, "id")
+    counts = known.select(F.explode("words").alias("word"), "a", "b").groupBy("word").agg(
         F.sum("a").alias("a"), F.sum("b").alias("b"))
     if not allowed or not blocked:
         return -1.0, 0.0, counts.select("word", F.lit(0.0).alias("weight")).limit(0)
     totals = counts.agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.count(F.lit(1)).alias("n")).first()
     unseen = float(np.log(((totals["a"] or 0) + totals["n"]) / ((totals["b"] or 0) + totals["n"]))) if totals["n"] else 0.0
-    counts = counts.orderBy(F.desc(F.col("a") + F.col("b")), "word").limit(MODEL_TOKENS)
     weight = F.log((F.col("b") + 1) / (F.col("a") + 1)) + unseen
     return float(np.log(blocked / allowed)), unseen, counts.select("word", weight.alias("weight"))
 
@@ -153,19 +151,23 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     urls = urls.withColumn("rule", matching_rule(rules, "name")).withColumn("verdict", matching_rule(rules, "verdict"))
     store = storing(pages.sparkSession, "judged-urls")
 
-    def places(kind: str) -> DataFrame:
+    def distinct(kind: str) -> DataFrame:
         return urls.groupBy(F.col(kind).alias("name")).agg(
-            F.count_if(F.col("verdict") == "allow").alias("a"), F.count_if(F.col("verdict") == "block").alias("b"))
-
-    hosts = host_words(places("host"), store("words", word_counts(pages))).withColumn("kind", F.lit("host"))
-    found = store("places", hosts.unionByName(path_words(places("path")).withColumn("kind", F.lit("path"))))
-    prior, unseen, weights = word_weights(found)
+            F.count_if(F.col("verdict") == "allow").alias("a"), F.count_if(F.col("verdict") == "block").alias("b"),
+        ).withColumn("kind", F.lit(kind))
+
+    # Long names stay here; their words carry the id alone.
+    places = store("places", distinct("host").unionByName(distinct("path")).withColumn("id", F.monotonically_increasing_id()))
+    hosts = host_words(places.where("kind = 'host'"), store("counts", word_counts(pages)))
+    found = store("words", hosts.unionByName(path_words(places.where("kind = 'path'"))))
+    prior, unseen, weights = word_weights(places, found)
     weights = small_enough(store("weights", weights), BROADCAST_WORDS)
-    words = found.select("kind", "name", F.explode_outer("words").alias("word")).join(weights, "word", "left")
+    words = found.select("id", F.explode_outer("words").alias("word")).join(weights, "word", "left")
     weight = F.coalesce("weight", F.when(F.col("word").isNotNull(), F.lit(unseen)))
     # Sums in a fixed order are the same in each run.
-    scores = store("scores", words.groupBy("kind", "name").agg(F.aggregate(
-        F.array_sort(F.collect_list(weight)), F.lit(0.0), lambda total, x: total + x).alias("score")))
+    scores = words.groupBy("id").agg(F.aggregate(
+        F.array_sort(F.collect_list(weight)), F.lit(0.0), lambda total, x: total + x).alias("score"))
+    scores = store("scores", places.select("id", "kind", "name").join(scores, "id").drop("id"))
     host_scores, path_scores = (scores.where(F.col("kind") == kind).select(F.col("name").alias(kind), F.col("score").alias(f"{kind}_score"))
                                 for kind in ("host", "path"))
     judged = urls.join(small_enough(host_scores, BROADCAST_WORDS), "host").join(path_scores, "path")
