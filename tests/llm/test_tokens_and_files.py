@@ -126,3 +126,12 @@ def test_rare_url_words_count(table):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("com", "/", "allow")]
     scores = {r.page_id: r.score for r in url_filter.judge_urls(pages, rules).collect()}
     assert np.isclose(scores[2] - scores[3], np.log(2))
+
+
+def test_malformed_vectors_affect_only_themselves(spark, table):
+    rows = [(i, [0.0] * 4, 0) for i in range(60)] + [(100 + i, [1.0] * (2 + i % 2), 0) for i in range(8)] + [(200, [], 0)]
+    df = table(rows, "vec_id long, embedding array<double>, label int")
+    for cell in (16_384, 3):
+        got = {r.vec_id: r for r in embedding_join.near_vectors(df, storing(spark, "test"), cell=cell).collect()}
+        assert all((got[100 + i].n_links, got[100 + i].component_id) == (3, 100 + i % 2) for i in range(8))
+        assert all(got[i].n_links == 0 for i in (*range(60), 200))

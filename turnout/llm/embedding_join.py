@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,49 +82,58 @@ def near_vectors(embeddings: DataFrame, store: Callable[[str, DataFrame], DataFr
                  cell: int = CELL_VECTORS, block: int = BLOCK_VECTORS) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``embeddings`` (``vec_id, embedding, label``).
 
-    Vectors link if their labels are equal and not null and their cosine is at least ``least`` in double precision.
+    Vectors link if their labels are equal and not null, their lengths are equal and their cosine is at least ``least`` in double precision.
     ``component_id`` is the smallest ``vec_id`` that links reach, its own included, and ``kept`` marks that vector.
     Vectors that are null, zero or not finite link with nothing, and neither does a null ``vec_id``, whose component is
     null. Rows that repeat a ``vec_id`` count as one vector in every link; of different ones the smallest counts.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("embedding"))
     known = rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL")
-    largest = known.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    n_pivots = min(MAX_PIVOTS, 1 + largest // cell)
-    sample = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * n_pivots).select("embedding").toArrow()
-    pivots = unit_vectors(sample["embedding"].combine_chunks())[1][:n_pivots]
+    usable = known.where(F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+                         & F.exists("embedding", lambda x: x != 0)).withColumn("width", F.size("embedding"))
+    # Lengths whose labels all fit into a cell need no pivots.
+    large = usable.groupBy("label", "width").count().groupBy("width").agg(F.max("count").alias("n")).where(F.col("n") >= cell).collect()
+    pivots = {}
+    for width, n in large:
+        sample = usable.where(F.col("width") == width).orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(MAX_PIVOTS, 1 + n // cell))
+        pivots[width] = unit_vectors(sample.select("embedding").toArrow()["embedding"].combine_chunks())[1]
     reach = 2 * np.sqrt(max(0.0, 2 - 2 * least)) + 1e-9
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 4096):
                 part = batch.slice(start, 4096)
-                at, vectors = unit_vectors(part["embedding"])
-                if not len(at) or vectors.shape[1] != pivots.shape[1]:
-                    continue
-                distance = np.sqrt(np.maximum(0, 2 - 2 * (vectors @ pivots.T)))
-                nearest = distance.argmin(axis=1)
-                row, pivot = np.nonzero(distance <= distance.min(axis=1, keepdims=True) + reach)
-                yield pa.RecordBatch.from_arrays([
-                    part["vec_id"].take(pa.array(at[row])), part["label"].take(pa.array(at[row])),
-                    pa.array(pivot.astype(np.int32)), pa.array(nearest[row] == pivot),
-                    list_array(vectors[row].ravel(), np.full(len(row), vectors.shape[1])),
-                ], names=["node", "label", "cell", "own", "vector"])
+                widths = pc.list_value_length(part["embedding"])
+                for width in pc.unique(widths).to_pylist():
+                    same = part.filter(pc.equal(widths, width))
+                    at, vectors = unit_vectors(same["embedding"])
+                    if not len(at):
+                        continue
+                    row, pivot, own = np.arange(len(at)), np.zeros(len(at)), np.ones(len(at), dtype=bool)
+                    if width in pivots:
+                        distance = np.sqrt(np.maximum(0, 2 - 2 * (vectors @ pivots[width].T)))
+                        row, pivot = np.nonzero(distance <= distance.min(axis=1, keepdims=True) + reach)
+                        own = distance.argmin(axis=1)[row] == pivot
+                    yield pa.RecordBatch.from_arrays([
+                        same["vec_id"].take(pa.array(at[row])), same["label"].take(pa.array(at[row])),
+                        pa.array(np.full(len(row), width, dtype=np.int32)), pa.array(pivot.astype(np.int32)), pa.array(own),
+                        list_array(vectors[row].ravel(), np.full(len(row), width)),
+                    ], names=["node", "label", "width", "cell", "own", "vector"])
 
     label_type = dict(rows.dtypes)["label"]
     placed = store("cells", known.groupBy("vec_id", "label").agg(F.min("embedding").alias("embedding")).mapInArrow(
-        cells, f"node long, label {label_type}, cell int, own boolean, vector array<double>"))
-    parts = placed.groupBy("label", "cell").agg(
+        cells, f"node long, label {label_type}, width int, cell int, own boolean, vector array<double>"))
+    parts = placed.groupBy("label", "width", "cell").agg(
         F.greatest(F.lit(1), F.ceil(F.count_if("own") / F.lit(block))).cast("int").alias("homes"),
         F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("others"))
     spread = F.xxhash64("node")
-    placed = placed.join(parts, ["label", "cell"])
+    placed = placed.join(parts, ["label", "width", "cell"])
     homes = placed.where("own").withColumn("a", F.pmod(spread, "homes").cast("int")).withColumn(
         "b", F.explode(F.sequence(F.lit(0), F.col("others") - 1))).withColumn("home", F.lit(True))
     others = placed.withColumn("b", F.pmod(spread, "others").cast("int")).withColumn(
         "a", F.explode(F.sequence(F.lit(0), F.col("homes") - 1))).withColumn("home", F.lit(False))
-    found = store("links", homes.unionByName(others).select("label", "cell", "a", "b", "home", "node", "vector").groupBy(
-        "label", "cell", "a", "b").applyInArrow(_join_block(least), "u long, v long, n long"))
+    found = store("links", homes.unionByName(others).select("label", "width", "cell", "a", "b", "home", "node", "vector").groupBy(
+        "label", "width", "cell", "a", "b").applyInArrow(_join_block(least), "u long, v long, n long"))
     counts = found.where("v IS NULL").groupBy(F.col("u").alias("vec_id")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("v IS NOT NULL").select("u", "v").distinct(),
                                   lambda name, df: store(f"groups_{name}", df))
