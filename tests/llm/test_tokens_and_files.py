@@ -40,7 +40,8 @@ def test_packed_blocks_are_exact():
 def test_token_files_keep_every_document(spark, table, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.json"
     tokenizer, folder = Tokenizer.from_file(path), new_run_dir(spark, "test-files")
-    docs = table([(50 - i, t) for i, t in enumerate(TEXTS * 3)], "doc_id long, text string")
+    quoted = "A made-up text that quotes <|endoftext|> twice:<|endoftext|>"
+    docs = table([(50 - i, t) for i, t in enumerate([*TEXTS * 3, quoted])], "doc_id long, text string")
     manifest = token_files.write_token_files(docs, folder, path, file_tokens=2000)
     got = {r.doc_id: r for r in token_files.read_token_files(manifest, folder).collect()}
     start = 0

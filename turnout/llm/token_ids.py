@@ -27,20 +27,21 @@ class TokenEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, several times faster.
 
     The tokenizer always begins a new part at a space that is followed by something else than white space. So a text
-    is cut there, and the ids of each piece are remembered. Names of special tokens in a text are ordinary text.
+    is cut there, and the ids of each piece are remembered. Texts that hold the name of a special token, which has an id
+    of its own, go through the library's call.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         before = spec.get("pre_tokenizer") or {}
         self.by_piece = (spec.get("normalizer") is None and before.get("type") == "ByteLevel"
                          and not before.get("add_prefix_space") and before.get("use_regex", True)
                          and not any(not t["special"] for t in spec.get("added_tokens", ())))
+        self.special = [t["content"] for t in spec.get("added_tokens", ())]
         self._split, self._merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
         self._parts = CodeCache(self._encode_part)
         self._words = CodeCache(self._encode_word)
@@ -66,7 +67,7 @@ class TokenEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as 32-bit integers, little-endian on little-endian machines."""
-        if not self.by_piece:
+        if not self.by_piece or any(name in text for name in self.special):
             return _codes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if not text:
             return b""
