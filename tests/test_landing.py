@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import data_dir
+from comparing import data_dir
 from turnout.operators import landing
 from turnout.plans import landing_jobs
 from turnout.plans.storage import TableStore

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same
+from comparing import assert_same
 from turnout.plans import gold_jobs, layer_jobs, layers
 from turnout.plans.storage import TableStore
 from turnout.sources.tables import SOURCE_TABLES, read_tables

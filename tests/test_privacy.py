@@ -9,7 +9,7 @@ import hmac
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same, rows_of
+from comparing import assert_same, rows_of
 from turnout.operators import privacy
 from turnout.operators.ranking import bucketed_rank, hash64
 from turnout.plans import privacy_jobs
