@@ -7,8 +7,10 @@ settings, and returns the full result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnout.llm import (
+    byte_pairs,
     decontamination,
     embedding_join,
     jaccard_join,
@@ -95,3 +97,12 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as WARC archives and return each record's size, digest and type read from them."""
     folder = new_run_dir(spark, "archives")
     return warc.read_archives(warc.write_archives(_table(spark, root, "pages"), folder), folder)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of each document's token ids and of the text decoded from them."""
+    path = tokenizer_file(BYTE_LEVEL_TOKENIZER)
+    encoded = byte_pairs.encode_documents(_table(spark, root, "documents").select("doc_id", "text"), path, keep=["doc_id"])
+    return byte_pairs.decode_documents(encoded, path).select(
+        "doc_id", "n_tokens", F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
