@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -47,14 +48,14 @@ def test_merge_order_equals_a_plain_search():
     """The queue gives what repeatedly merging the leftmost pair of the lowest rank gives."""
     rng = random.Random(5)
     for _ in range(500):
-        made = {}
+        ranks = {}
         for rank in range(12):
-            made.setdefault((rng.randrange(3 + rank), rng.randrange(3 + rank)), (rank, 3 + rank))
+            ranks.setdefault((rng.randrange(3 + rank), rng.randrange(3 + rank)), rank)
         symbols = [rng.randrange(3) for _ in range(rng.randrange(12))]
-        got, want = byte_pairs.merge_symbols(symbols, made), list(symbols)
-        while found := [(made[p][0], i) for i, p in enumerate(zip(want, want[1:], strict=False)) if p in made]:
-            _, i = min(found)
-            want[i:i + 2] = [made[want[i], want[i + 1]][1]]
+        got, want = byte_pairs.merge_symbols(symbols, ranks, list(range(3, 15))), list(symbols)
+        while found := [(ranks[p], i) for i, p in enumerate(pairwise(want)) if p in ranks]:
+            rank, i = min(found)
+            want[i:i + 2] = [3 + rank]
         assert got == want
 
 

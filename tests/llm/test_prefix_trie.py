@@ -38,7 +38,8 @@ def test_trie_equals_brute_force(spark, table, monkeypatch):
     turns = table([*rows, (None, 1, "user", "lost", 0)], "conv_id long, turn long, role string, text string, depth int")
     ids = table([(c,) for c in [*conversations, 7, None]], "conv_id long")
     trie = T.prefix_trie(turns, ids, storing(spark, "test-trie"))
-    got = trie.nodes.join(T.end_digests(trie.ends), T.NODE, "left").drop("key_a", "key_b").collect()
+    got = trie.nodes.join(T.end_digests(trie.ends), T.NODE, "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_words", "ends_sha256").collect()
     key = repr
     assert sorted(map(tuple, got), key=key) == sorted(brute_force(conversations), key=key)
 

@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,10 @@ from turnout.llm.batches import CodeCache, list_array, slices
 #: The cut that byte-level vocabularies are made for: contractions, words, numbers, other signs, white space.
 PARTS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-Merges = dict[tuple[int, int], tuple[int, int]]
+#: Pair of neighbouring symbols -> its place in the merge list.
+Ranks = dict[tuple[int, int], int]
+#: Parts whose ids each process remembers.
+KNOWN_PARTS = 1_000_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -38,24 +42,26 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Merge neighbours until no pair is in ``merges``, which gives each pair its rank and the symbol it makes."""
-    end = len(symbols)
-    ids = [*symbols, -1]
-    after, before = list(range(1, end + 2)), list(range(-1, end))
-    queue = [(merges[pair][0], at, pair) for at, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if pair in merges]
+def merge_symbols(symbols: list[int], ranks: Ranks, made: list[int]) -> list[int]:
+    """Merge neighbours until no pair has a rank; the pair of rank r becomes the symbol ``made[r]``."""
+    size, rank_of = len(symbols), ranks.get
+    ids = [*symbols, -1]  # the last one stands for both ends of the list
+    after, before = list(range(1, size + 2)), list(range(-1, size))
+    queue = [rank * size + at for at, pair in enumerate(pairwise(symbols)) if (rank := rank_of(pair)) is not None]
     heapify(queue)
     while queue:
-        _, at, pair = heappop(queue)
+        rank, at = divmod(heappop(queue), size)
         right = after[at]
-        if ids[at] != pair[0] or ids[right] != pair[1]:
+        if rank_of((ids[at], ids[right])) != rank:
             continue  # stale: one of the two has merged with another neighbour
-        ids[at], ids[right] = merges[pair][1], -1
+        ids[at], ids[right] = made[rank], -1
         after[at] = right = after[right]
         before[right] = at
-        for left, pair in ((at, (ids[at], ids[right])), (before[at], (ids[before[at]], ids[at]))):
-            if left >= 0 and pair in merges:
-                heappush(queue, (merges[pair][0], left, pair))
+        left = before[at]
+        if (rank := rank_of((ids[at], ids[right]))) is not None:
+            heappush(queue, rank * size + at)
+        if (rank := rank_of((ids[left], ids[at]))) is not None:
+            heappush(queue, rank * size + left)
     return [i for i in ids if i >= 0]
 
 
@@ -79,7 +85,8 @@ class BytePairs:
             raise ValueError(f"{path} isn't a plain byte-level BPE vocabulary")
         vocabulary = model["vocab"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.made = [vocabulary[a + b] for a, b in pairs]
         self.byte_ids = [vocabulary[character] for _, character in sorted(byte_characters().items())]
         self.added = {t["content"]: t["id"] for t in added}
         self._added = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))) if added else None
@@ -91,10 +98,10 @@ class BytePairs:
         for i, piece in entries.items():
             known = all(c in bytes_of for c in piece)
             self.pieces[i] = bytes(bytes_of[c] for c in piece) if known else piece.encode()
-        self._codes = CodeCache(self._encode_part)
+        self._codes = CodeCache(self._encode_part, KNOWN_PARTS)
 
     def _encode_part(self, part: str) -> bytes:
-        return array("i", merge_symbols([self.byte_ids[b] for b in part.encode()], self.merges)).tobytes()
+        return array("i", merge_symbols([self.byte_ids[b] for b in part.encode()], self.ranks, self.made)).tobytes()
 
     def _encode_run(self, text: str) -> bytes:
         if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text)):
