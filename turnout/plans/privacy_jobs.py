@@ -13,7 +13,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import privacy
+from turnout.operators import landing, log_erasure, privacy
 from turnout.plans.layers import SILVER_BUILDERS, write_counted
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir, use_utc
@@ -28,6 +28,10 @@ DEFAULT_PRECISION = {"responded_at": "day"}
 MAPPING = "surrogate_keys"
 HIGH_WATER = "surrogate_high_water"
 OLDER_VERSIONS = "older_versions"
+ERASED_IDS = "erased_ids"
+#: Stored logs that tables can be rebuilt from, and how each loses erased ids.
+LOG_TABLES = {"rsvp_changes": log_erasure.changes_without, "export_lines": log_erasure.lines_without,
+              "quarantine": log_erasure.lines_without}
 
 
 def update_surrogate_keys(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
@@ -135,3 +139,41 @@ def precision_reduction(spark: SparkSession, root: str, table: str = "event_rsvp
                         units: dict[str, str] | None = None) -> DataFrame:
     use_utc(spark)
     return privacy.reduce_precision(read_table(spark, root, table), units or DEFAULT_PRECISION)
+
+
+def erase_from_logs(requests: DataFrame, tables: dict[str, DataFrame], store: TableStore) -> list[tuple]:
+    """Rewrite the stored change feed and landed lines without erased subjects; ``(table_name, n_before, n_erased, n_after)``.
+
+    Call it before the subjects' rows leave ``tables``, since these tell which events, members and answers belong to them. The
+    erased ids are stored too: a later run erases them again, should they return after their tables' rows have gone. Versions
+    that this store wrote are deleted, older ones are listed for the operator.
+    """
+    ids = log_erasure.erased_ids(requests, tables)
+    if store.exists(ERASED_IDS):
+        ids = ids.unionByName(store.read(ERASED_IDS)).distinct()
+    store.write(ERASED_IDS, ids)
+    ids, report, older = store.read(ERASED_IDS), [], store.remove_superseded(ERASED_IDS)[1]
+    for name, clean in LOG_TABLES.items():
+        if not store.exists(name):
+            continue
+        before = store.read(name)
+        n_before = before.count()
+        n_after = write_counted(store, name, clean(before, ids))
+        older += store.remove_superseded(name)[1]
+        report.append((name, n_before, n_before - n_after, n_after))
+    if older:
+        store.write(OLDER_VERSIONS, store.spark.createDataFrame([(path,) for path in older], "path string"))
+    return report
+
+
+def erase_subjects_from_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the logs with their quarantined lines into a store, erase the requested subjects there and report both logs."""
+    use_utc(spark)
+    tables = read_tables(spark, root, SOURCE_TABLES)
+    store = TableStore(spark, new_run_dir(spark, "log-erasure"))
+    for name in ("rsvp_changes", "export_lines"):
+        store.write(name, read_table(spark, root, name))
+    store.write("quarantine", landing.value_errors(store.read("export_lines")))
+    report = erase_from_logs(read_table(spark, root, "erasure_requests"), tables, store)
+    return spark.createDataFrame(report, "table_name string, n_before bigint, n_erased bigint, n_after bigint").where(
+        "table_name <> 'quarantine'")

@@ -80,17 +80,27 @@ class TableStore:
         ``prepare`` may rearrange the DataFrame's layout before the write
         (for example a range repartition and sort). Returns the version path.
         """
-        version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(name)}/{version}"
+        path = self.start_version(name)
         out = prepare(df) if prepare else df
         writer = out.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._commit(name, path.rpartition("/")[2])
+        return path
+
+    def start_version(self, name: str) -> str:
+        """A new folder for a version of ``name``, which no reader sees before it is committed."""
+        path = f"{self.table_dir(name)}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         self._made.add(path)
-        self._commit(name, version)
         return path
 
+    def publish(self, name: str, path: str, replaces: str | None) -> None:
+        """Make a started version current. It must follow from the one at ``replaces``, so no other run's work is lost."""
+        if self.current_path(name) != replaces:
+            raise RuntimeError(f"{name} has changed since {replaces} was read; run again")
+        self._commit(name, path.rpartition("/")[2])
+
     def append(self, name: str, df: DataFrame) -> str:
         """Add ``df``'s rows to the current version of ``name`` as new files.
 
