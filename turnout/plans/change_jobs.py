@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from turnout.operators import changes
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir, use_utc
-from turnout.sources.tables import is_folder, read_table, read_table_stream
+from turnout.sources.tables import read_table, read_table_stream
 from turnout.streaming import changes as stream
 
 
@@ -60,50 +60,35 @@ def late_change_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return changes.late_change_arrivals(_feed(spark, root)[1])
 
 
-def hourly_change_counts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
-                         run_dir: str | None = None) -> DataFrame:
+def _stream(spark: SparkSession, root: str, job: str, max_files_per_trigger: int | None,
+            run_dir: str | None) -> tuple[DataFrame, stream.DeliveryLog, str]:
     use_utc(spark)
-    run = run_dir or new_run_dir(spark, "hourly-change-counts")
-    store = TableStore(spark, f"{run}/tables")
+    run = run_dir or new_run_dir(spark, job)
     feed = read_table_stream(spark, root, "rsvp_changes", max_files_per_trigger)
-    writer = stream.hourly_change_counts(feed).writeStream.outputMode("update").foreachBatch(
-        stream.upsert_into(store, "hourly_change_counts", ["window_start", "op"]))
-    stream.run_to_end(writer, f"{run}/checkpoint")
-    return store.read("hourly_change_counts")
+    return feed, stream.DeliveryLog(spark, f"{run}/first_deliveries", feed.schema), run
+
+
+def hourly_change_counts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                         run_dir: str | None = None) -> DataFrame:
+    """Changes per commit hour and operation; a change counts once, in the hour that its first delivery names."""
+    feed, log, run = _stream(spark, root, "hourly-change-counts", max_files_per_trigger, run_dir)
+    counts = stream.HourlyCounts(log, f"{run}/hourly_change_counts")
+    stream.run_to_end(feed, counts.take, f"{run}/checkpoint")
+    return counts.read()
 
 
 def change_feed_bronze_dedup(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                              run_dir: str | None = None) -> DataFrame:
-    use_utc(spark)
-    run = run_dir or new_run_dir(spark, "change-feed-bronze")
-    feed = read_table_stream(spark, root, "rsvp_changes", max_files_per_trigger)
-    writer = stream.first_deliveries(feed).writeStream.outputMode("append").format("parquet").option(
-        "path", f"{run}/bronze_rsvp_changes")
-    stream.run_to_end(writer, f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/bronze_rsvp_changes")
+    """The change feed in bronze, each change once as it was delivered first."""
+    feed, log, run = _stream(spark, root, "change-feed-bronze", max_files_per_trigger, run_dir)
+    stream.run_to_end(feed, log.take, f"{run}/checkpoint")
+    return log.current()
 
 
 def rsvp_change_stream_apply(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                              run_dir: str | None = None) -> DataFrame:
-    """Keep the RSVP table current from the change stream.
-
-    Each micro-batch writes the keys it changed (with their highest lsn so
-    far) to its own folder; the table is the snapshot with those changes
-    folded in by highest lsn, and is stored as a new committed version once
-    the stream has consumed everything available.
-    """
-    use_utc(spark)
-    run = run_dir or new_run_dir(spark, "rsvp-change-stream")
-    snapshot = read_table(spark, root, "event_rsvps")
-    feed = read_table_stream(spark, root, "rsvp_changes", max_files_per_trigger)
-    applied = f"{run}/applied_changes"
-    writer = stream.latest_change_per_key(feed).writeStream.outputMode("update").foreachBatch(
-        stream.append_batches(applied))
-    stream.run_to_end(writer, f"{run}/checkpoint")
-    store = TableStore(spark, f"{run}/tables")
-    if is_folder(spark, applied):
-        deltas = spark.read.parquet(applied).drop("batch_id")
-        store.write("event_rsvps", changes.apply_latest(snapshot, changes.latest_change_per_key(deltas)))
-    else:  # nothing has arrived yet: the table is the snapshot
-        store.write("event_rsvps", snapshot.select(*changes.RSVP_COLUMNS))
-    return store.read("event_rsvps")
+    """Keep the RSVP table current from the change stream. It can be read after each micro-batch, also by other sessions."""
+    feed, log, run = _stream(spark, root, "rsvp-change-stream", max_files_per_trigger, run_dir)
+    table = stream.CurrentRsvps(log, f"{run}/event_rsvps", read_table(spark, root, "event_rsvps"))
+    stream.run_to_end(feed, table.take, f"{run}/checkpoint")
+    return table.read()

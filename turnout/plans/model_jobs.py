@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import graph, models
+from turnout.operators import attendance, graph, models
 from turnout.plans import gold_jobs
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir, use_utc
@@ -66,3 +66,21 @@ def weekly_event_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFAU
     use_utc(spark)
     t = read_tables(spark, root, ("teams", "team_events"))
     return models.weekly_event_forecast(t["teams"], t["team_events"], as_of)
+
+
+def event_attendance_forecast(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Fit and store the response curve with its error, and return the expected acceptances of the coming events."""
+    use_utc(spark)
+    t = read_tables(spark, root, ("team_events", "event_rsvps"))
+    run = new_run_dir(spark, "attendance-forecast")
+    store = TableStore(spark, f"{run}/tables")
+
+    def reload(model: PipelineModel) -> PipelineModel:
+        model.write().save(f"{run}/model")
+        return PipelineModel.load(f"{run}/model")
+
+    forecast = attendance.forecast_attendance(t["team_events"], t["event_rsvps"], cutoff, stored(store), reload)
+    store.write("validation", spark.createDataFrame([(cutoff, forecast.validation_error, forecast.constant_error)],
+                                                    "cutoff timestamp, rms_error double, constant_rms_error double"))
+    store.write("forecast", forecast.events)
+    return store.read("forecast")
