@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -65,6 +66,31 @@ def test_token_totals_count_each_batch_once(spark, table, tokenizers):
     assert {(r.source, r.lang, r.documents, r.tokens) for r in totals.totals().collect()} == {("s", "en", 1, 7), ("s", None, 1, 0)}
 
 
+def test_stopped_commits_can_be_run_again(spark, table, monkeypatch):
+    counts = table([("s", "en", "t", 1, 5)], "source string, lang string, tokenizer string, documents long, tokens long")
+    totals = token_counts.TokenTotals(spark, new_run_dir(spark, "test-stopped-totals"))
+
+    class Stopped:
+        """Shared storage whose job is stopped as it makes the marker."""
+
+        def __init__(self, files):
+            self.files = files
+
+        def __getattr__(self, name):
+            return (lambda *_: 1 / 0) if name == "create" else getattr(self.files, name)
+
+    with monkeypatch.context() as stop:
+        stop.setattr(totals, "_files", Stopped(totals._files))
+        with pytest.raises(ZeroDivisionError):
+            totals.commit("one", counts)
+    assert totals.totals().count() == 0
+    assert totals.commit("one", counts) and not totals.commit("one", counts)
+    # Another run that started before the first had committed, and commits the same batch after it.
+    counts.write.parquet(f"{totals.folder}/changes/one.zzz")
+    totals._files.create(totals._path(f"{totals.folder}/commits/one.zzz"), False).close()
+    assert [r.tokens for r in totals.totals().collect()] == [5]
+
+
 def test_archives_hold_every_page(spark, table):
     pages = [(i, f"http://a.example/{i}", f"<p>é{i % 4}</p>") for i in range(20)] + [(30, None, None), (31, "x", ""), (3, "again", "<p>é3</p>")]
     df, folder = table(pages, "page_id long, url string, html string"), new_run_dir(spark, "test-archives")

@@ -26,6 +26,8 @@ BLOCK_CHARACTERS = 8_000_000
 
 _WORD_CHARACTER = np.array([chr(c).isalnum() for c in range(0xD800)] + [True] * (0x110000 - 0xD800))
 _FILTER_BITS = 22
+#: Added to diagonals so that none is negative.
+_DIAGONALS = 1 << 30
 
 
 def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +65,8 @@ def banded_distance(passage: np.ndarray, text: np.ndarray, low: int, high: int,
     Returns ``most + 1`` if it takes more than ``most``.
     """
     step = np.arange(high - low + 1)
-    padded = np.concatenate([np.zeros(max(0, -low), np.uint32), text[max(0, low):], np.zeros(len(passage) + len(step), np.uint32)])
+    part = text[max(0, low):max(0, high + len(passage))]  # all that the band can meet
+    padded = np.concatenate([np.zeros(max(0, -low), np.uint32), part, np.zeros(len(passage) + len(step), np.uint32)])
     row = np.zeros(len(step), dtype=np.int64)
     for i, code in enumerate(passage):
         new = row + (padded[i:i + len(step)] != code)
@@ -77,8 +80,8 @@ def banded_distance(passage: np.ndarray, text: np.ndarray, low: int, high: int,
 class PassageIndex:
     """The q-grams of a set of passages, with each passage's edit budget.
 
-    A passage too short for the bound gets the largest budget at which one shared q-gram is certain; one of
-    fewer than ``q`` characters can't be found.
+    A passage too short for the bound gets the largest budget at which one shared q-gram is certain. Passages of fewer than
+    ``q`` characters are looked up whole, without edits, and only as whole words: inside a word they would say nothing.
     """
 
     def __init__(self, ids: list[int], texts: pa.Array, q: int = GRAM, edit_share: float = EDIT_SHARE):
@@ -86,6 +89,11 @@ class PassageIndex:
         parts = [codes[a:b] for a, b in zip(offsets, offsets[1:], strict=False)]
         parts = [p[(p != 32).argmax():len(p) - (p[::-1] != 32).argmax()] if len(p) else p for p in parts]
         kept = [i for i, p in enumerate(parts) if len(p) >= q]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, part in enumerate(parts):
+            if 0 < len(part) < q:
+                same = self.short.setdefault(len(part), {})
+                same.setdefault(int(gram_hashes(part, len(part))[0]), []).append(ids[i])
         self.q, self.ids, self.passages = q, np.array([ids[i] for i in kept], dtype=np.int64), [parts[i] for i in kept]
         lengths = np.array([len(p) for p in self.passages], dtype=np.int64)
         self.budget = np.minimum((lengths * edit_share).astype(np.int64), (lengths - q) // q)
@@ -101,9 +109,26 @@ class PassageIndex:
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int]]:
         """``(row, passage id, edits)`` of each passage found in each text."""
+        codes, offsets = normalised(texts)
+        return sorted([*self._search_short(codes, offsets), *self._search_long(codes, offsets)])
+
+    def _search_short(self, codes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
+        begins, ends = np.append(True, codes == 32), np.append(codes == 32, True)  # may a word begin or have ended here
+        begins[offsets] = ends[offsets] = True
+        found = set()
+        for length, known in self.short.items():
+            hashes = gram_hashes(codes, length)
+            at = np.flatnonzero(np.isin(hashes, np.array(list(known), dtype=np.uint64)) & begins[:len(hashes)]
+                                & ends[length:length + len(hashes)])
+            rows = np.searchsorted(offsets, at, side="right") - 1
+            inside = at + length <= offsets[rows + 1]
+            for row, value in zip(rows[inside].tolist(), hashes[at[inside]].tolist(), strict=True):
+                found.update((row, item, 0) for item in known[value])
+        return found
+
+    def _search_long(self, codes: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
         if not len(self.grams):
             return []
-        codes, offsets = normalised(texts)
         hashes = gram_hashes(codes, self.q)
         at = np.flatnonzero(self.seen[hashes >> np.uint64(64 - _FILTER_BITS)])
         gram = np.minimum(np.searchsorted(self.grams, hashes[at]), len(self.grams) - 1)
@@ -113,7 +138,7 @@ class PassageIndex:
         counts = self.count[gram]
         entry = np.repeat(self.first[gram] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         at, rows, item = np.repeat(at - offsets[rows], counts), np.repeat(rows, counts), self.item[entry]
-        band = (at - self.place[entry] + (1 << 20)) // (self.budget[item] + 1)
+        band = (at - self.place[entry] + _DIAGONALS) // (self.budget[item] + 1)
         bands, hits = np.unique(((rows * len(self.ids) + item) << 32) + band, return_counts=True)
         both = hits.copy()
         both[:-1] += np.where(np.diff(bands) == 1, hits[1:], 0)
@@ -121,12 +146,12 @@ class PassageIndex:
         for key in bands[both >= self.least[(bands >> 32) % len(self.ids)]].tolist():
             row, item = divmod(key >> 32, len(self.ids))
             most = int(self.budget[item])
-            low = (key & 0xFFFFFFFF) * (most + 1) - (1 << 20)
+            low = (key & 0xFFFFFFFF) * (most + 1) - _DIAGONALS
             edits = banded_distance(self.passages[item], codes[offsets[row]:offsets[row + 1]],
                                     low - most, low + 3 * most + 1, most)
             if edits <= most:
                 found[row, item] = min(edits, found.get((row, item), edits))
-        return [(row, int(self.ids[item]), edits) for (row, item), edits in sorted(found.items())]
+        return [(row, int(self.ids[item]), edits) for (row, item), edits in found.items()]
 
 
 def passage_blocks(passages: DataFrame, limit: int = BLOCK_CHARACTERS) -> Iterator[pa.Table]:
@@ -142,7 +167,8 @@ def find_passages(documents: DataFrame, passages: DataFrame, q: int = GRAM,
                   edit_share: float = EDIT_SHARE) -> DataFrame:
     """``doc_id, item_id, edits``: every passage that a document holds with at most ``edit_share`` edits a character.
 
-    Whole texts are searched. Null and empty texts and passages match nothing, and repeated rows give repeated
+    Whole texts are searched. Passages of fewer than ``q`` characters are found unchanged and as whole words only. Null and
+    empty texts and passages match nothing, and repeated rows give repeated
     results. A large set of passages is searched in blocks of bounded size, one pass over the documents each.
     """
     texts, found = documents.select(F.col("doc_id").cast("long"), "text"), None

@@ -1,8 +1,7 @@
 """Token totals by source, language and tokenizer version, kept current by signed changes.
 
 Totals are sums, so a change needs no recount: a new document adds its tokens, a deleted one subtracts them, and a
-revised one does both. Each batch of changes is summed by key and stored under its batch id. A marker file, which can be
-made only once, commits it; a batch that is delivered again, or whose job was stopped and started anew, counts once.
+revised one does both. Each batch of changes is summed by key and stored under its batch id. A marker file commits it; a batch that is delivered again, or whose job was stopped and started anew, counts once.
 """
 
 from __future__ import annotations
@@ -60,36 +59,30 @@ class TokenTotals:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _marker(self, batch_id: str):
-        if not batch_id or not all(c.isalnum() or c in "-_" for c in batch_id):
-            raise ValueError("a batch id has letters, digits, - and _ only")
-        return self._path(f"{self.folder}/commits/{batch_id}")
+    def _committed(self) -> dict[str, str]:
+        """The folder of each committed batch. Of runs that committed the same batch at once, one counts."""
+        folder = self._path(f"{self.folder}/commits")
+        names = sorted(s.getPath().getName() for s in self._files.listStatus(folder)) if self._files.exists(folder) else []
+        return {name.partition(".")[0]: name for name in reversed(names)}
 
     def commit(self, batch_id: str, changes: DataFrame) -> bool:
-        """Add signed changes; returns False, and changes nothing, if a batch of this id has been added before."""
-        marker = self._marker(batch_id)
-        if self._files.exists(marker):
+        """Add signed changes; returns False, and changes nothing, if a batch of this id has been added before.
+
+        The marker is an empty file that names the batch and its folder, so a stop leaves either no marker or a whole one.
+        """
+        if not batch_id or not all(c.isalnum() or c in "-_" for c in batch_id):
+            raise ValueError("a batch id has letters, digits, - and _ only")
+        if batch_id in self._committed():
             return False
-        name = f"{batch_id}-{uuid.uuid4().hex}"
+        name = f"{batch_id}.{uuid.uuid4().hex}"
         changes.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).write.parquet(
             f"{self.folder}/changes/{name}")
-        try:
-            out = self._files.create(marker, False)
-        except Exception:
-            if self._files.exists(marker):  # another run of the same batch was faster
-                return False
-            raise
-        out.writeUTF(name)
-        out.close()
-        return True
+        self._files.create(self._path(f"{self.folder}/commits/{name}"), False).close()
+        return self._committed()[batch_id] == name
 
     def totals(self) -> DataFrame:
         """``source, lang, tokenizer, documents, tokens`` over all committed batches; keys without documents go."""
-        commits, names = self._path(f"{self.folder}/commits"), []
-        for status in self._files.listStatus(commits) if self._files.exists(commits) else []:
-            file = self._files.open(status.getPath())
-            names.append(file.readUTF())
-            file.close()
+        names = self._committed().values()
         schema = "source string, lang string, tokenizer string, documents long, tokens long"
         if not names:
             return self.spark.createDataFrame([], schema)
