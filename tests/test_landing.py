@@ -8,12 +8,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from comparing import data_dir
+from comparing import data_dir, rows_of
 from turnout.operators import landing
 from turnout.plans import landing_jobs
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir
-from turnout.sources.tables import SOURCE_TABLES, read_tables
+from turnout.sources.tables import SOURCE_TABLES, read_table, read_tables
 
 UUID = re.compile(landing.UUID_PATTERN)
 TS = re.compile(landing.TIMESTAMP_PATTERN)
@@ -195,6 +195,27 @@ def test_csv_load_outcomes_and_rerun(spark, lines, root):
         assert store.read(t).count() == before[t] + added.get(t, 0)
 
 
+@pytest.mark.parametrize("appends", [0, 2, 5])
+def test_a_stopped_load_is_finished_by_the_next(spark, appends):
+    small = data_dir("sf0.001")
+    lines, tables = read_table(spark, small, "export_lines"), read_tables(spark, small, SOURCE_TABLES)
+    stores = [TableStore(spark, new_run_dir(spark, "stopped-landing")) for _ in range(2)]
+    for store in stores:
+        for name in SOURCE_TABLES:
+            store.write(name, tables[name])
+    whole, stopped = stores
+    want = landing_jobs.load_landed(spark, lines, whole)
+    append, left = stopped.append, iter(range(appends))
+    stopped.append = lambda *a: append(*a) if next(left, None) is not None else 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        landing_jobs.load_landed(spark, lines, stopped)
+    stopped.append = append
+    got = landing_jobs.load_landed(spark, lines, stopped).distinct()
+    assert want.where("loaded").count() and rows_of(got) == rows_of(want)
+    for name in (*SOURCE_TABLES, landing_jobs.QUARANTINE, landing_jobs.LEDGER):
+        assert rows_of(stopped.read(name)) == rows_of(whole.read(name)), name
+
+
 def test_activity_catalog_matches_python(spark, root):
     import unicodedata
 

@@ -13,6 +13,8 @@ from turnout.sources.tables import SOURCE_TABLES, read_table, read_tables
 
 LEDGER = "loaded_files"
 QUARANTINE = "quarantine"
+#: What a load has decided, stored before it appends anything, and the version of it that has been carried out.
+CHECKED, REJECTED, OUTCOMES, DONE = "landing_checked", "landing_rejected", "landing_outcomes", "landing_done"
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -46,36 +48,54 @@ def landing_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return landing.key_conflicts(_lines(spark, root), read_tables(spark, root, SOURCE_TABLES))
 
 
+def _store_load(tables: TableStore, again: bool) -> DataFrame:
+    """Append what the stored outcomes and checked lines say, record it, and return the outcomes.
+
+    With ``again`` a stopped run may have appended some of it, so rows that are there are skipped. Quarantined lines always
+    are, since rejected files are checked again by each run.
+    """
+    outcomes, checked = tables.read(OUTCOMES), tables.read(CHECKED)
+
+    def append(name: str, rows: DataFrame, keys: list[str]) -> None:
+        if (again or name == QUARANTINE) and tables.exists(name):
+            rows = rows.join(tables.read(name).select(*keys), keys, "left_anti").select(rows.columns)
+        tables.append(name, rows)
+
+    accepted = checked.join(outcomes.where("loaded").select("file_name"), "file_name", "left_semi")
+    for entity, table in landing.TARGET_TABLES.items():
+        rows = landing.entity_rows(accepted, entity)
+        fields = tables.read(table).schema.fields
+        append(table, rows.select(*[F.col(f.name).cast(f.dataType) for f in fields]), [landing.ENTITY_COLUMNS[entity][0][0]])
+    append(QUARANTINE, tables.read(REJECTED), ["file_name", "line_number"])
+    append(LEDGER, outcomes.where("loaded").select("file_name"), ["file_name"])
+    tables.write(DONE, tables.spark.createDataFrame([(tables.current_version(OUTCOMES),)], "version string"))
+    return outcomes
+
+
 def load_landed(spark: SparkSession, export_lines: DataFrame, tables: TableStore) -> DataFrame:
     """Load every not yet loaded file whose data lines are all valid; report each file.
 
-    Checked lines are written once to the store (cutting their lineage), then
-    the outcomes, the appends to the entity tables and the quarantine of
-    rejected files all read that table. Files named in the ledger are skipped,
-    and a file whose keys are already in its table is rejected, so a file is
-    never loaded twice, even after a failure between append and ledger update.
+    Checked lines, rejected lines and outcomes are stored before anything is appended. If a run stops after that, the next
+    one first finishes what they say, and reports these files with its own. Files named in the ledger are skipped, so a
+    file is never loaded twice.
     """
+    finished = None
+    if tables.exists(OUTCOMES) and not (tables.exists(DONE) and tables.read(DONE).first()[0] == tables.current_version(OUTCOMES)):
+        finished = _store_load(tables, again=True)
+        export_lines = export_lines.join(finished.select("file_name"), "file_name", "left_anti")
     if tables.exists(LEDGER):
         export_lines = export_lines.join(tables.read(LEDGER), "file_name", "left_anti")
-    targets = {e: tables.read(t) for e, t in landing.TARGET_TABLES.items()}
-    by_table = {landing.TARGET_TABLES[e]: df for e, df in targets.items()}
-    tables.write("landing_checked", landing.checked_lines(export_lines, by_table))
-    checked = tables.read("landing_checked")
-    tables.write("landing_outcomes", landing.file_outcomes(checked, export_lines))
-    outcomes = tables.read("landing_outcomes")
-    accepted = checked.join(outcomes.where("loaded").select("file_name"), "file_name", "left_semi")
-    for entity, table in landing.TARGET_TABLES.items():
-        rows = landing.entity_rows(accepted, entity)
-        target_schema = targets[entity].schema
-        tables.append(table, rows.select(*[F.col(f.name).cast(f.dataType) for f in target_schema.fields]))
-    rejected = export_lines.dropDuplicates(["file_name", "line_number"]).join(
+    by_table = {t: tables.read(t) for t in landing.TARGET_TABLES.values()}
+    tables.write(CHECKED, landing.checked_lines(export_lines, by_table))
+    checked = tables.read(CHECKED)
+    outcomes = landing.file_outcomes(checked, export_lines)
+    tables.write(REJECTED, export_lines.dropDuplicates(["file_name", "line_number"]).join(
         outcomes.where(~F.col("loaded")).select("file_name", "entity"), "file_name").join(
-        checked.select("file_name", "line_number", "reason"), ["file_name", "line_number"], "left")
-    tables.append(QUARANTINE, rejected.select(
-        "file_name", "line_number", "entity", "line",
-        F.coalesce("reason", F.lit("file rejected")).alias("reason")))
-    tables.append(LEDGER, outcomes.where("loaded").select("file_name"))
-    return outcomes
+        checked.select("file_name", "line_number", "reason"), ["file_name", "line_number"], "left").select(
+        "file_name", "line_number", "entity", "line", F.coalesce("reason", F.lit("file rejected")).alias("reason")))
+    tables.write(OUTCOMES, outcomes)
+    outcomes = _store_load(tables, again=False)
+    return outcomes if finished is None else outcomes.unionByName(finished)
 
 
 def landing_csv_load(spark: SparkSession, root: str) -> DataFrame:
