@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import activity, history
+from turnout.operators import activity, history, reminders
 from turnout.plans import gold_jobs
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir, use_utc
@@ -15,6 +15,8 @@ from turnout.sources.tables import read_table
 # Dates the as-of reports are evaluated at when none is given.
 DEFAULT_INACTIVE_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 DEFAULT_SIZE_AS_OF = dt.date(2026, 3, 31)
+DEFAULT_REMINDER_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+DEFAULT_REMINDER_DAYS = 7
 
 FACT_PARTITIONS = ["country_code", "response_month"]
 
@@ -105,5 +107,11 @@ def team_size_distribution(spark: SparkSession, root: str, as_of: dt.date = DEFA
     return activity.team_size_distribution(gold_jobs.silver_table(spark, root, "memberships"), as_of)
 
 
+def unanswered_invitations(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_REMINDER_AS_OF,
+                           days: int = DEFAULT_REMINDER_DAYS) -> DataFrame:
+    return reminders.unanswered_invitations(*[_read(spark, root, t) for t in ("team_events", "memberships", "event_rsvps")],
+                                            as_of, days)
+
+
 def activity_catalog(spark: SparkSession, root: str) -> DataFrame:
     return activity.activity_catalog(_read(spark, root, "teams"))

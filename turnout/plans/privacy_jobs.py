@@ -13,7 +13,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import landing, log_erasure, privacy
+from turnout.operators import anonymity, landing, log_erasure, privacy, subject_access
 from turnout.plans.layers import SILVER_BUILDERS, write_counted
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir, use_utc
@@ -24,11 +24,14 @@ SECRET_SETTING = "spark.turnout.pseudonym.secret"
 DEFAULT_RETENTION_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 DEFAULT_RETENTION_DAYS = 730
 DEFAULT_PRECISION = {"responded_at": "day"}
+#: Fewest members whose figures may be released together.
+DEFAULT_GROUP_SIZE = 10
 
 MAPPING = "surrogate_keys"
 HIGH_WATER = "surrogate_high_water"
 OLDER_VERSIONS = "older_versions"
 ERASED_IDS = "erased_ids"
+SUBJECT_EXPORTS = "subject_exports"
 #: Stored logs that tables can be rebuilt from, and how each loses erased ids.
 LOG_TABLES = {"rsvp_changes": log_erasure.changes_without, "export_lines": log_erasure.lines_without,
               "quarantine": log_erasure.lines_without}
@@ -177,3 +180,22 @@ def erase_subjects_from_logs(spark: SparkSession, root: str) -> DataFrame:
     report = erase_from_logs(read_table(spark, root, "erasure_requests"), tables, store)
     return spark.createDataFrame(report, "table_name string, n_before bigint, n_erased bigint, n_after bigint").where(
         "table_name <> 'quarantine'")
+
+
+def anonymised_attendance_release(spark: SparkSession, root: str, k: int = DEFAULT_GROUP_SIZE) -> DataFrame:
+    use_utc(spark)
+    return anonymity.anonymised_attendance(*[read_table(spark, root, t) for t in ("memberships", "teams", "event_rsvps")], k)
+
+
+def export_subjects(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Store each subject's rows in a folder of its own, which can be handed over as it is, and return all of them."""
+    store.write(SUBJECT_EXPORTS, rows, partition_by=["subject_id"], prepare=lambda df: df.hint("rebalance", "subject_id"))
+    return store.read(SUBJECT_EXPORTS, subject_access.EXPORT_SCHEMA).select(rows.columns)
+
+
+def subject_access_export(spark: SparkSession, root: str) -> DataFrame:
+    """Everything stored about the members named in requests, from tables, change feed and landed files."""
+    use_utc(spark)
+    tables = [read_table(spark, root, t) for t in (
+        "erasure_requests", "memberships", "event_rsvps", "rsvp_changes", "export_lines")]
+    return export_subjects(TableStore(spark, new_run_dir(spark, "subject-access")), subject_access.rows_about(*tables))
