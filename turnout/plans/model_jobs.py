@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import attendance, graph, models
+from turnout.operators import attendance, graph, lapses, models
 from turnout.plans import gold_jobs
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir, use_utc
@@ -23,6 +23,14 @@ def stored(store: TableStore):
     return persist
 
 
+def saved(run: str):
+    """A ``reload(model)`` that saves ``model`` under ``run`` and loads it from there."""
+    def reload(model: PipelineModel) -> PipelineModel:
+        model.write().save(f"{run}/model")
+        return PipelineModel.load(f"{run}/model")
+    return reload
+
+
 def team_link_components(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     t = read_tables(spark, root, SOURCE_TABLES)
@@ -45,12 +53,8 @@ def member_acceptance_model(spark: SparkSession, root: str, cutoff: dt.datetime
     run = new_run_dir(spark, "acceptance-model")
     store = TableStore(spark, f"{run}/tables")
 
-    def reload(model: PipelineModel) -> PipelineModel:
-        model.write().save(f"{run}/model")
-        return PipelineModel.load(f"{run}/model")
-
     _, validation_loss, scored = models.fit_acceptance_model(
-        t["event_rsvps"], t["memberships"], t["team_events"], cutoff, persist=stored(store), reload=reload)
+        t["event_rsvps"], t["memberships"], t["team_events"], cutoff, persist=stored(store), reload=saved(run))
     store.write("validation", spark.createDataFrame([(cutoff, validation_loss)],
                                                     "cutoff timestamp, validation_log_loss double"))
     store.write("scores", scored)
@@ -75,12 +79,21 @@ def event_attendance_forecast(spark: SparkSession, root: str, cutoff: dt.datetim
     run = new_run_dir(spark, "attendance-forecast")
     store = TableStore(spark, f"{run}/tables")
 
-    def reload(model: PipelineModel) -> PipelineModel:
-        model.write().save(f"{run}/model")
-        return PipelineModel.load(f"{run}/model")
-
-    forecast = attendance.forecast_attendance(t["team_events"], t["event_rsvps"], cutoff, stored(store), reload)
+    forecast = attendance.forecast_attendance(t["team_events"], t["event_rsvps"], cutoff, stored(store), saved(run))
     store.write("validation", spark.createDataFrame([(cutoff, forecast.validation_error, forecast.constant_error)],
                                                     "cutoff timestamp, rms_error double, constant_rms_error double"))
     store.write("forecast", forecast.events)
     return store.read("forecast")
+
+
+def member_lapse_forecast(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Fit and store the lapse model with its loss, and return the active members' chances to lapse."""
+    use_utc(spark)
+    t = read_tables(spark, root, ("memberships", "team_events", "event_rsvps"))
+    run = new_run_dir(spark, "lapse-forecast")
+    store = TableStore(spark, f"{run}/tables")
+    forecast = lapses.forecast_lapses(t["memberships"], t["team_events"], t["event_rsvps"], cutoff, stored(store), saved(run))
+    store.write("validation", spark.createDataFrame([(cutoff, forecast.validation_loss, forecast.constant_loss)],
+                                                    "cutoff timestamp, log_loss double, constant_log_loss double"))
+    store.write("forecast", forecast.members)
+    return store.read("forecast")
