@@ -50,6 +50,20 @@ def rsvp_history_scd2(event_rsvps: DataFrame) -> DataFrame:
     )
 
 
+def version_changes(history: DataFrame, before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:
+    """Versions of ``history`` that no longer hold and those in their place (``is_new``), once RSVP rows ``keys`` changed.
+
+    Only pairs that had or have such a row are sorted anew. A version that merely closes is there twice, with its old and its
+    new end.
+    """
+    pairs = before.join(keys, "event_rsvp_id", "left_semi").select(*PAIR).unionByName(
+        after.join(keys, "event_rsvp_id", "left_semi").select(*PAIR)).distinct()
+    old = history.join(pairs, list(PAIR), "left_semi").select(history.columns)
+    new = rsvp_history_scd2(after.join(pairs, list(PAIR), "left_semi")).select(history.columns)
+    balance = old.withColumn("n", F.lit(-1)).unionByName(new.withColumn("n", F.lit(1))).groupBy(history.columns).agg(F.sum("n").alias("n"))
+    return balance.where("n <> 0").select(*history.columns, (F.col("n") > 0).alias("is_new"))
+
+
 def rsvp_status_transitions(event_rsvps: DataFrame) -> DataFrame:
     """Counts of moves between consecutive versions, NULL being a status of its own."""
     moves = _changes(event_rsvps).where(F.col("rn") > 1)
