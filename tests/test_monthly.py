@@ -56,12 +56,12 @@ def test_history_follows_each_part_of_the_feed(spark, root):
 
 
 def test_a_month_that_loses_all_versions_is_emptied(spark):
-    """Made-up answers of one member: the first one is deleted, then the other."""
-    rows = spark.createDataFrame([("1", "e", "m", 1, dt.datetime(2025, 1, 5)), ("2", "e", "m", 2, dt.datetime(2025, 3, 5))],
+    """Made-up answers of one member, one without a time: they are deleted one after the other."""
+    rows = spark.createDataFrame([("0", "e", "m", 0, None), ("1", "e", "m", 1, dt.datetime(2025, 1, 5)), ("2", "e", "m", 2, dt.datetime(2025, 3, 5))],
                                  "event_rsvp_id string, event_id string, member_id string, rsvp_status int, responded_at timestamp")
     run = new_run_dir(spark, "test-emptied")
     store = TableStore(spark, f"{run}/work")
     table = monthly.store_by_month(spark, f"{run}/history", history.rsvp_history_scd2(rows), "valid_from")
-    for left in (rows.where("event_rsvp_id = '2'"), rows.limit(0)):
+    for left in (rows.where("event_rsvp_id <> '1'"), rows.where("event_rsvp_id = '2'"), rows.limit(0)):
         monthly.refresh_history(table, store, rows, left, rows.select("event_rsvp_id"))
-        assert [r.event_rsvp_id for r in table.read().collect()] == [r.event_rsvp_id for r in left.collect()]
+        assert sorted(r.event_rsvp_id for r in table.read().collect()) == [r.event_rsvp_id for r in left.collect()]

@@ -57,9 +57,11 @@ def version_changes(history: DataFrame, before: DataFrame, after: DataFrame, key
     new end.
     """
     pairs = before.join(keys, "event_rsvp_id", "left_semi").select(*PAIR).unionByName(
-        after.join(keys, "event_rsvp_id", "left_semi").select(*PAIR)).distinct()
-    old = history.join(pairs, list(PAIR), "left_semi").select(history.columns)
-    new = rsvp_history_scd2(after.join(pairs, list(PAIR), "left_semi")).select(history.columns)
+        after.join(keys, "event_rsvp_id", "left_semi").select(*PAIR)).distinct().toDF(
+        "of_event", "of_member")
+    same = F.col("event_id").eqNullSafe(F.col("of_event")) & F.col("member_id").eqNullSafe(F.col("of_member"))
+    old = history.join(pairs, same, "left_semi")
+    new = rsvp_history_scd2(after.join(pairs, same, "left_semi")).select(history.columns)
     balance = old.withColumn("n", F.lit(-1)).unionByName(new.withColumn("n", F.lit(1))).groupBy(history.columns).agg(F.sum("n").alias("n"))
     return balance.where("n <> 0").select(*history.columns, (F.col("n") > 0).alias("is_new"))
 
@@ -114,16 +116,16 @@ def historical_signup_rate(history: DataFrame) -> DataFrame:
 
 RSVP_HISTORY_SCD2_SQL = """
 WITH o AS (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id, member_id ORDER BY responded_at, event_rsvp_id) AS rn,
-         LAG(rsvp_status) OVER (PARTITION BY event_id, member_id ORDER BY responded_at, event_rsvp_id) AS prev
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id, member_id ORDER BY responded_at NULLS FIRST, event_rsvp_id) AS rn,
+         LAG(rsvp_status) OVER (PARTITION BY event_id, member_id ORDER BY responded_at NULLS FIRST, event_rsvp_id) AS prev
   FROM event_rsvps
 ), v AS (
   SELECT event_rsvp_id, event_id, member_id, rsvp_status, responded_at AS valid_from
   FROM o WHERE rn = 1 OR rsvp_status IS DISTINCT FROM prev
 )
 SELECT event_rsvp_id, event_id, member_id, rsvp_status, valid_from,
-       LEAD(valid_from) OVER (PARTITION BY event_id, member_id ORDER BY valid_from, event_rsvp_id) AS valid_to,
-       LEAD(valid_from) OVER (PARTITION BY event_id, member_id ORDER BY valid_from, event_rsvp_id) IS NULL AS is_current
+       LEAD(valid_from) OVER (PARTITION BY event_id, member_id ORDER BY valid_from NULLS FIRST, event_rsvp_id) AS valid_to,
+       LEAD(valid_from) OVER (PARTITION BY event_id, member_id ORDER BY valid_from NULLS FIRST, event_rsvp_id) IS NULL AS is_current
 FROM v
 """
 

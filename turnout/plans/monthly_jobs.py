@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.time import utc_month_start
@@ -20,11 +20,17 @@ from turnout.sources.tables import read_table
 
 MONTH = "month"
 VERSION_CHANGES = "version_changes"
+#: Month of rows without a time, which counts as long past.
+UNDATED = dt.date(1900, 1, 1)
+
+
+def month_of(time: str) -> Column:
+    return F.coalesce(utc_month_start(time), F.lit(UNDATED))
 
 
 def store_by_month(spark: SparkSession, location: str, rows: DataFrame, time: str) -> PartitionedMart:
     """``rows`` as a new table with a partition per UTC month of ``time``."""
-    rows = rows.withColumn(MONTH, utc_month_start(time))
+    rows = rows.withColumn(MONTH, month_of(time))
     table = PartitionedMart(spark, location, rows.schema, (MONTH,))
     table.overwrite_partitions(rows)
     return table
@@ -70,7 +76,7 @@ def refresh_history(table: PartitionedMart, store: TableStore, before: DataFrame
     Versions are stored by the month in which they began. Months without a version that opens, closes or goes stay untouched.
     """
     changed = history.version_changes(table.read().drop(MONTH), before, after, keys)
-    store.write(VERSION_CHANGES, changed.withColumn(MONTH, utc_month_start("valid_from")))
+    store.write(VERSION_CHANGES, changed.withColumn(MONTH, month_of("valid_from")))
     changed = store.read(VERSION_CHANGES)
     touched = sorted(_months(changed))
     gone = changed.where("NOT is_new").select("event_rsvp_id")
