@@ -10,7 +10,7 @@ import pytest
 
 from comparing import data_dir
 from turnout.operators import lapses
-from turnout.plans import model_jobs
+from turnout.plans import layer_jobs, model_jobs
 
 ANSWERED = "rsvp_status IN (1, 2) AND responded_at >= TIMESTAMPTZ '{}' AND responded_at < TIMESTAMPTZ '{}'"
 
@@ -46,3 +46,9 @@ def test_one_sided_pasts_give_their_share(spark, past, chance):
                                     "member_id string, rsvp_status int, responded_at timestamp")
     found = lapses.forecast_lapses(members, events, answers, now, lambda _, df: df, lambda model: model)
     assert list(map(tuple, found.members.collect())) == [("m", chance)] and found.validation_loss is None
+
+
+def test_forecast_in_a_session_that_has_observed_a_write(spark, root):
+    """Observed metrics put an object into the session that cannot be sent to tasks; neither model may need it."""
+    assert layer_jobs.bronze_snapshot(spark, root).count() == 4
+    assert model_jobs.member_lapse_forecast(spark, root).count() > 0

@@ -78,11 +78,12 @@ def lapse_chance(model: PipelineModel, members: DataFrame) -> DataFrame:
 
 
 def forecast_lapses(memberships: DataFrame, team_events: DataFrame, event_rsvps: DataFrame, cutoff: dt.datetime,
-                    persist: Callable[[str, DataFrame], DataFrame], reload: Callable[[PipelineModel], PipelineModel]) -> Lapses:
+                    persist: Callable[[str, DataFrame], DataFrame], reload: Callable[..., PipelineModel]) -> Lapses:
     """``member_id, p_lapse`` of the members active at ``cutoff``.
 
     Where past members all lapsed or all stayed, or there are none, nothing can be learned and each chance is the past share
-    (a half without past members). ``persist`` and ``reload`` store a table or the model and read it back.
+    (a half without past members). ``persist`` and ``reload`` store a table or a model and read it back; a model that has just
+    been fitted would take its training summary, and with it the session, into every scoring task.
     """
     rows = persist("active_members", active_members(memberships, team_events, event_rsvps, cutoff))
     now, past = rows.where(F.col("at") == F.lit(cutoff)), rows.where(F.col("at") < F.lit(cutoff))
@@ -92,6 +93,7 @@ def forecast_lapses(memberships: DataFrame, team_events: DataFrame, event_rsvps:
         return Lapses(now.select("member_id", F.lit(0.5 if share is None else share).alias("p_lapse")), None, None)
     losses = (None, None)
     if older_share not in (None, 0.0, 1.0):
-        checked = lapse_chance(fit_lapse_model(past.where(~latest)), past.where(latest)).withColumn("constant", F.lit(older_share))
+        model = reload(fit_lapse_model(past.where(~latest)), "checked_model")
+        checked = lapse_chance(model, past.where(latest)).withColumn("constant", F.lit(older_share))
         losses = checked.agg(log_loss("lapsed", "p_lapse"), log_loss("lapsed", "constant")).first()
     return Lapses(lapse_chance(reload(fit_lapse_model(past)), now).select("member_id", "p_lapse"), *losses)

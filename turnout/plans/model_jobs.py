@@ -24,10 +24,10 @@ def stored(store: TableStore):
 
 
 def saved(run: str):
-    """A ``reload(model)`` that saves ``model`` under ``run`` and loads it from there."""
-    def reload(model: PipelineModel) -> PipelineModel:
-        model.write().save(f"{run}/model")
-        return PipelineModel.load(f"{run}/model")
+    """A ``reload(model, name)`` that saves ``model`` under ``run`` and loads it from there."""
+    def reload(model: PipelineModel, name: str = "model") -> PipelineModel:
+        model.write().save(f"{run}/{name}")
+        return PipelineModel.load(f"{run}/{name}")
     return reload
 
 
