@@ -106,3 +106,10 @@ def test_acceptance_model_scores_in_a_session_that_has_observed_a_write(spark, r
     """Observed metrics put an object into the session that cannot be sent to tasks; scoring must not need it."""
     assert layer_jobs.bronze_snapshot(spark, root).count() == 4
     assert model_jobs.member_acceptance_model(spark, root).count() > 0
+
+
+def test_acceptance_model_scores_without_grouping_the_answers_again(spark, root):
+    t = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in ("event_rsvps", "memberships", "team_events")}
+    run = new_run_dir(spark, "acceptance-test")
+    scored = models.fit_acceptance_model(*t.values(), model_jobs.DEFAULT_CUTOFF, model_jobs.stored(TableStore(spark, run)), model_jobs.saved(run))[2]
+    assert scored.inputFiles() and not set(scored.inputFiles()) & set(t["event_rsvps"].inputFiles())

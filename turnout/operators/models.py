@@ -41,12 +41,15 @@ HALF_LIFE_WEEKS = 4.0
 
 # Acceptance model -----------------------------------------------------------------
 
-def pair_outcomes(event_rsvps: DataFrame) -> DataFrame:
-    """Per (event, member): first answer time and whether the latest answer accepts."""
-    latest = F.max_by("rsvp_status", F.struct("responded_at", "event_rsvp_id"))
+def pair_outcomes(event_rsvps: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Per (event, member): whether it answered before ``cutoff`` (``is_past``) and whether its latest answer then accepted.
+
+    One aggregate tells both the pairs to learn from and those to score.
+    """
+    known = F.when(F.col("responded_at") < F.lit(cutoff), F.struct("responded_at", "event_rsvp_id"))
     return event_rsvps.groupBy("event_id", "member_id").agg(
-        F.min("responded_at").alias("first_at"), latest.alias("status")).select(
-        "event_id", "member_id", "first_at",
+        F.min("responded_at").alias("first_at"), F.max_by("rsvp_status", known).alias("status")).where("first_at IS NOT NULL").select(
+        "event_id", "member_id", (F.col("first_at") < F.lit(cutoff)).alias("is_past"),
         F.coalesce(F.col("status") == STATUS_ACCEPTED, F.lit(False)).cast("double").alias("label"))
 
 
@@ -55,21 +58,28 @@ def _smoothed_logit(acc: Column, n: Column, prior: float) -> Column:
     return F.log(rate / (F.lit(1.0) - rate))
 
 
-def pair_features(pairs: DataFrame, history: DataFrame, members: DataFrame, events: DataFrame,
-                  prior: float, leave_one_out: bool) -> DataFrame:
-    """Features of ``pairs`` from labelled ``history`` pairs.
+def past_acceptance(history: DataFrame, members: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Acceptance counts of labelled ``history`` pairs: a row per event with those of the event and its team, and one per member.
+
+    Team counts are sums over events, so only the counts by member need the pairs themselves again.
+    """
+    per_event = history.groupBy("event_id").agg(F.sum("label").alias("acc"), F.count(F.lit(1)).alias("n")).join(events, "event_id", "left")
+    by_event = per_event.groupBy("event_id").agg(F.sum("acc").alias("e_acc"), F.sum("n").alias("e_n"))
+    by_team = per_event.groupBy("event_team").agg(F.sum("acc").alias("t_acc"), F.sum("n").alias("t_n"))
+    by_member = history.join(events.select("event_id"), "event_id", "left").groupBy("member_id").agg(
+        F.sum("label").alias("m_acc"), F.count(F.lit(1)).alias("m_n"))
+    return (events.join(by_event, "event_id", "full_outer").join(by_team, "event_team", "left"),
+            members.join(by_member, "member_id", "full_outer"))
+
+
+def pair_features(pairs: DataFrame, of_events: DataFrame, of_members: DataFrame, prior: float, leave_one_out: bool) -> DataFrame:
+    """Features of ``pairs`` from the counts of :func:`past_acceptance`.
 
-    Member, event and event-team acceptance counts are grouped aggregates
-    joined back by key. With ``leave_one_out`` the pair's own label is taken
-    out of its counts, so training rows do not see their own answer.
+    The pairs move twice, to their events and to their members. With
+    ``leave_one_out`` the pair's own label is taken out of its counts, so
+    training rows do not see their own answer.
     """
-    hist = history.join(events, "event_id", "left")
-    by_member = hist.groupBy("member_id").agg(F.sum("label").alias("m_acc"), F.count(F.lit(1)).alias("m_n"))
-    by_event = hist.groupBy("event_id").agg(F.sum("label").alias("e_acc"), F.count(F.lit(1)).alias("e_n"))
-    by_team = hist.groupBy("event_team").agg(F.sum("label").alias("t_acc"), F.count(F.lit(1)).alias("t_n"))
-    rows = (pairs.join(events, "event_id", "left").join(members, "member_id", "left")
-            .join(by_member, "member_id", "left").join(by_event, "event_id", "left")
-            .join(by_team, "event_team", "left"))
+    rows = pairs.join(of_events, "event_id", "left").join(of_members, "member_id", "left")
     own = F.col("label") if leave_one_out else F.lit(0.0)
     one = F.lit(1.0) if leave_one_out else F.lit(0.0)
 
@@ -119,28 +129,28 @@ def fit_acceptance_model(event_rsvps: DataFrame, memberships: DataFrame, team_ev
     their latest answer before it. A seeded hash of the pair holds out a
     validation share. Pairs whose first answer is on or after the cutoff are
     scored with features from all answers before it. ``persist(name, df)``
-    stores a table and returns it read back; the training features go
-    through it before the fit, so the optimiser's passes read stored rows
-    instead of recomputing the feature joins. ``reload(model)`` saves the
+    stores a table and returns it read back; the pairs, their counts and the
+    training features go through it, so that answers are grouped once and the
+    optimiser's passes read stored rows instead of recomputing the joins. ``reload(model)`` saves the
     fitted model and returns it loaded: a fitted one drags its training
     summary, and with it the session, into every scoring task.
     """
     persist = persist or (lambda name, df: df)
-    before = event_rsvps.where(F.col("responded_at") < F.lit(cutoff))
-    train_pairs = pair_outcomes(before).drop("first_at")
-    prior = train_pairs.agg(F.avg("label")).first()[0] or 0.5
+    pairs = persist("pairs", pair_outcomes(event_rsvps, cutoff))
+    past, later = pairs.where("is_past").drop("is_past"), pairs.where("NOT is_past").select("event_id", "member_id")
+    prior = past.agg(F.avg("label")).first()[0] or 0.5
     members = memberships.select(F.col("membership_id").alias("member_id"), F.col("group_id").alias("member_team"))
     events = team_events.select("event_id", F.col("team_id").alias("event_team"))
-    feats = pair_features(train_pairs, train_pairs, members, events, prior, leave_one_out=True)
+    of_events, of_members = past_acceptance(past, members, events)
+    counts = persist("event_counts", of_events), persist("member_counts", of_members)
+    feats = pair_features(past, *counts, prior, leave_one_out=True)
     held_out = F.pmod(hash64("event_id", "member_id", seed="validation"), F.lit(1000)) < int(VALIDATION_SHARE * 1000)
     feats = persist("training_features", feats.withColumn("held_out", held_out))
     model = acceptance_pipeline().fit(feats.where(~F.col("held_out")))
     if reload:
         model = reload(model)
     validation = score(model, feats.where(F.col("held_out"))).agg(log_loss()).first()[0]
-    later = (pair_outcomes(event_rsvps).where(F.col("first_at") >= F.lit(cutoff))
-             .select("event_id", "member_id"))
-    scored = score(model, pair_features(later, train_pairs, members, events, prior, leave_one_out=False))
+    scored = score(model, pair_features(later, *counts, prior, leave_one_out=False))
     return model, float(validation), scored.select("event_id", "member_id", "p_accept")
 
 
