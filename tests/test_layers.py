@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from comparing import assert_same
+from pyspark.sql import functions as F
 from turnout.plans import gold_jobs, layer_jobs, layers
 from turnout.plans.storage import TableStore
 from turnout.sources.tables import SOURCE_TABLES, read_tables
@@ -55,3 +56,10 @@ def test_a_failing_source_stops_only_what_depends_on_it(spark, root, tmp_path):
     layers.store_outcomes(spark, list(outcomes.values()), store)
     errors = {(r.layer, r.object_name) for r in store.read("outcomes").where("error IS NOT NULL").collect()}
     assert errors == failed
+
+
+def test_head_counts_expand_in_all_partitions(spark, root):
+    """Small changes make many rows, so merging their partitions by size would leave cores idle."""
+    for stats in (gold_jobs.membership_stats(spark, root), gold_jobs.team_composition_stats(spark, root)):
+        found = stats.select(F.spark_partition_id().alias("part")).distinct().count()
+        assert found == int(spark.conf.get("spark.sql.shuffle.partitions"))
