@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from comparing import assert_same, rows_of
-from turnout.operators import changes, history, privacy
+from turnout.operators import changes, history, key_marks, privacy
 from turnout.plans import monthly_jobs as monthly
 from turnout.plans.privacy_jobs import DEFAULT_RETENTION_AS_OF as AS_OF
 from turnout.plans.storage import TableStore
@@ -65,3 +66,31 @@ def test_a_month_that_loses_all_versions_is_emptied(spark):
     for left in (rows.where("event_rsvp_id <> '1'"), rows.where("event_rsvp_id = '2'"), rows.limit(0)):
         monthly.refresh_history(table, store, rows, left, rows.select("event_rsvp_id"))
         assert sorted(r.event_rsvp_id for r in table.read().collect()) == [r.event_rsvp_id for r in left.collect()]
+
+
+@pytest.mark.parametrize("words", [1, key_marks.WORDS])
+def test_keys_too_many_to_broadcast_shuffle_only_rows_that_may_have_them(spark, words, monkeypatch, capsys):
+    """Made-up answers, some without a member; also if all keys share one word of marks, so that other rows seem to have them."""
+    monkeypatch.setattr(key_marks, "WORDS", words)
+    answers = spark.range(600).selectExpr("string(id) AS event_rsvp_id", "string(id % 7) AS event_id", "string(nullif(id % 11, 3)) AS member_id",
+                                          "int(id % 3) AS rsvp_status", "timestamp_seconds(1735689600 + id * 86400) AS responded_at")
+    snapshot = answers.where("event_rsvp_id < 500")
+    feed = answers.where("event_rsvp_id % 20 = 1").selectExpr(
+        "bigint(event_rsvp_id) AS lsn", "CASE event_rsvp_id % 3 WHEN 0 THEN 'delete' ELSE 'update' END AS op", "responded_at AS commit_ts",
+        "responded_at AS received_at", "event_rsvp_id", "event_id", "member_id", "2 - rsvp_status AS rsvp_status", "responded_at")
+    keys, threshold = feed.select("event_rsvp_id").distinct(), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        after, versions = changes.apply_changes(snapshot, feed), history.rsvp_history_scd2(snapshot)
+        moved = history.version_changes(versions, snapshot, after, keys)
+        for df, reads in ((after, 1), (moved, 4)):
+            df.explain()
+            assert capsys.readouterr().out.count("BroadcastHashJoin") >= reads
+        kept = rows_of(key_marks.without_keys(snapshot, keys, "event_rsvp_id"))
+        assert kept == rows_of(snapshot.join(keys, "event_rsvp_id", "left_anti").select(snapshot.columns))
+        old, new = rows_of(versions), rows_of(history.rsvp_history_scd2(after).select(versions.columns))
+        assert rows_of(moved.where("is_new").drop("is_new")) == new - old
+        assert rows_of(moved.where("NOT is_new").drop("is_new")) == old - new
+    finally:
+        spark.conf.set(threshold, before)

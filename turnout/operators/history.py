@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.time import utc_date
+from turnout.operators.key_marks import key_marks, marked
 
 PAIR = ("event_id", "member_id")
 
@@ -53,15 +54,14 @@ def rsvp_history_scd2(event_rsvps: DataFrame) -> DataFrame:
 def version_changes(history: DataFrame, before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:
     """Versions of ``history`` that no longer hold and those in their place (``is_new``), once RSVP rows ``keys`` changed.
 
-    Only pairs that had or have such a row are sorted anew. A version that merely closes is there twice, with its old and its
-    new end.
+    Only pairs that had or have such a row are shuffled and sorted anew, and a few more that share a mark with them: their
+    versions come out as they were. A version that merely closes is there twice, with its old and its new end.
     """
-    pairs = before.join(keys, "event_rsvp_id", "left_semi").select(*PAIR).unionByName(
-        after.join(keys, "event_rsvp_id", "left_semi").select(*PAIR)).distinct().toDF(
-        "of_event", "of_member")
-    same = F.col("event_id").eqNullSafe(F.col("of_event")) & F.col("member_id").eqNullSafe(F.col("of_member"))
-    old = history.join(pairs, same, "left_semi")
-    new = rsvp_history_scd2(after.join(pairs, same, "left_semi")).select(history.columns)
+    changed = key_marks(keys, "event_rsvp_id")
+    pairs = key_marks(marked(before, changed, "event_rsvp_id").select(*PAIR).unionByName(
+        marked(after, changed, "event_rsvp_id").select(*PAIR)), *PAIR)
+    old = marked(history, pairs, *PAIR)
+    new = rsvp_history_scd2(marked(after, pairs, *PAIR)).select(history.columns)
     balance = old.withColumn("n", F.lit(-1)).unionByName(new.withColumn("n", F.lit(1))).groupBy(history.columns).agg(F.sum("n").alias("n"))
     return balance.where("n <> 0").select(*history.columns, (F.col("n") > 0).alias("is_new"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.time import utc_month_start
 from turnout.operators import changes, history
+from turnout.operators.key_marks import without_keys
 from turnout.plans.incremental_jobs import PartitionedMart
 from turnout.plans.privacy_jobs import DEFAULT_RETENTION_AS_OF, DEFAULT_RETENTION_DAYS
 from turnout.plans.storage import TableStore
@@ -80,10 +81,11 @@ def refresh_history(table: PartitionedMart, store: TableStore, before: DataFrame
     changed = store.read(VERSION_CHANGES)
     touched = sorted(_months(changed))
     gone = changed.where("NOT is_new").select("event_rsvp_id")
-    rest = table.read().where(F.col(MONTH).isin(touched)).join(gone, "event_rsvp_id", "left_anti")
-    rows = rest.unionByName(changed.where("is_new").drop("is_new"))
+    rest = without_keys(table.read().where(F.col(MONTH).isin(touched)), gone, "event_rsvp_id")
+    # Rows that stay are read month by month already, so only the new ones are brought together.
+    rows = rest.unionByName(changed.where("is_new").drop("is_new").hint("rebalance", MONTH))
     emptied = set(touched) - _months(rows)
-    table.overwrite_partitions(rows)
+    table.overwrite_partitions(rows, rebalance=False)
     for month in emptied:
         table.clear_partition({MONTH: month})
     store.remove_superseded(VERSION_CHANGES)
