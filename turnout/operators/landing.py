@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.operators.key_marks import key_marks, marked
+
 # Expected columns per entity, in file order: (name, kind, required).
 ENTITY_COLUMNS = {
     "teams": (("team_id", "uuid", True), ("group_activity", "text", True),
@@ -229,10 +231,11 @@ def table_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def known_keys(keys: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """``entity, record_key, in_table``: those of ``keys`` that their table holds.
 
-    Only ids that landed files name take part, so large tables are filtered before anything is shuffled by key.
+    Only table rows that may have a landed id are shuffled, not all keys of large tables.
     """
     landed = keys.select("entity", "record_key").distinct()
-    return landed.join(table_keys(tables), ["entity", "record_key"], "left_semi").withColumn("in_table", F.lit(True))
+    candidates = marked(table_keys(tables), key_marks(landed, "entity", "record_key"), "entity", "record_key")
+    return landed.join(candidates, ["entity", "record_key"], "left_semi").withColumn("in_table", F.lit(True))
 
 
 def key_conflicts(export_lines: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from turnout.functions.calendar import calendar_dates
 from turnout.operators import changes, landing, log_erasure, privacy
-from turnout.plans.layers import GOLD_BUILDERS, SILVER_BUILDERS
+from turnout.plans.head_count_files import write_head_counts
+from turnout.plans.layers import GOLD_BUILDERS, HEAD_COUNTS, SILVER_BUILDERS
 from turnout.plans.storage import TableStore
 from turnout.session import new_run_dir, use_utc
 from turnout.sources.tables import SOURCE_TABLES, read_table, read_tables
@@ -129,7 +130,10 @@ def run_day(store: TableStore, tables: dict[str, DataFrame], lines: DataFrame, f
     silver = {name: keep(f"silver/{name}", build(after[source])) for name, (source, build) in SILVER_BUILDERS.items()}
     keep("silver/event_dates", calendar_dates(spark))
     for name, (inputs, build) in GOLD_BUILDERS.items():
-        keep(f"gold/{name}", build(*[silver[i] for i in inputs]))
+        if name in HEAD_COUNTS:
+            write_head_counts(build(*[silver[i] for i in inputs], as_spans=True), f"{folder}/gold/{name}")
+        else:
+            keep(f"gold/{name}", build(*[silver[i] for i in inputs]))
     report = keep("report", reduce(DataFrame.unionByName, [key_changes(n, tables[n], after[n]) for n in SOURCE_TABLES]))
     store.publish(WAREHOUSE, folder, replaces=current)
     older = store.remove_superseded(WAREHOUSE)[1]

@@ -23,6 +23,7 @@ from turnout.operators.silver import (
     silver_memberships,
     silver_teams,
 )
+from turnout.plans.head_count_files import write_head_counts
 from turnout.plans.storage import TableStore
 from turnout.session import use_utc
 from turnout.sources.tables import SOURCE_TABLES
@@ -43,6 +44,9 @@ GOLD_BUILDERS: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] = {
     "weekly_activity_stats": (("event_rsvps", "memberships"), gold.weekly_activity_stats),
 }
 
+# Gold datasets whose builders can leave the days to :func:`write_head_counts`.
+HEAD_COUNTS = ("membership_stats", "team_composition_stats")
+
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
     T.StructField("object_name", T.StringType()),
@@ -108,8 +112,14 @@ def build_gold(silver: TableStore, gold_store: TableStore, failed_silver: set[st
             out.append(Outcome("gold", name, False, None, f"skipped: silver {', '.join(missing)} failed"))
             continue
         try:
-            df = builder(*[silver.read(i) for i in inputs])
-            out.append(Outcome("gold", name, True, write_counted(gold_store, name, df)))
+            tables = [silver.read(i) for i in inputs]
+            if name in HEAD_COUNTS:
+                current, path = gold_store.current_path(name), gold_store.start_version(name)
+                n_rows = write_head_counts(builder(*tables, as_spans=True), path)
+                gold_store.publish(name, path, replaces=current)
+            else:
+                n_rows = write_counted(gold_store, name, builder(*tables))
+            out.append(Outcome("gold", name, True, n_rows))
         except Exception as exc:
             out.append(Outcome("gold", name, False, None, repr(exc)))
     return out
