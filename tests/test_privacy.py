@@ -100,6 +100,41 @@ def test_erasure_matches_sql_and_is_idempotent(spark, root, duck):
     assert all(not bronze.superseded(name) for name in SOURCE_TABLES)
 
 
+def test_erasure_reads_stored_rows_once_and_shuffles_no_answers(spark, monkeypatch):
+    """Made-up tables: NULL and repeated ids, an answer that two erased ids concern, and a table without rows."""
+    when = dt.datetime(2024, 5, 1)
+    rows = {"teams": ([("t1",), ("t2",), ("t2",), (None,)], "team_id string"),
+            "memberships": ([("m1", "t1"), ("m1", "t2"), ("m2", "t2"), ("m3", None), (None, "t2")] + [
+                (f"x{i}", "t1") for i in range(3000)], "membership_id string, group_id string"),
+            "team_events": ([], "event_id string, team_id string"),
+            "event_rsvps": ([("r1", "e1", "m1"), ("r1", "e1", "m1"), ("r2", "e1", None), ("r3", None, "m3"), ("r4", "e2", "m2")],
+                            "event_rsvp_id string, event_id string, member_id string")}
+    requests = spark.createDataFrame([("member", " M3 "), ("member", "m3"), ("team", "T2"), ("team", None), ("member", "nobody")],
+                                     "subject_kind string, subject_id string")
+    want = {"teams": (4, 2), "memberships": (3005, 4), "team_events": (0, 0), "event_rsvps": (5, 4)}
+    plans, run = [], new_run_dir(spark, "erase-once")
+    write = TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda self, name, df, **kw: (
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString())), write(self, name, df, **kw))[1])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in ("5000", "-1"):  # less than the memberships' file; no broadcast at all
+            bronze = TableStore(spark, f"{run}/{threshold}")
+            for name, (values, schema) in rows.items():
+                bronze.write(name, spark.createDataFrame([(*v, when) for v in values], f"{schema}, at timestamp"))
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            plans.clear()
+            report = privacy_jobs.erase(spark, requests, bronze, TableStore(spark, f"{run}/silver"))
+            assert {name: (n, gone) for name, n, gone, _ in report} == want
+            assert all(n_after == bronze.read(name).count() for name, _, _, n_after in report)
+            assert [r.event_rsvp_id for r in bronze.read("event_rsvps").collect()] == ["r2"]
+            if threshold != "-1":
+                above_answers = dict(plans)["event_rsvps"].partition("FileScan")[0]
+                assert above_answers.count("BroadcastHashJoin") == 2 and "Exchange hashpartitioning" not in above_answers
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_retention_matches_sql_and_rerun_changes_nothing(spark, root, duck):
     sql = privacy.RETENTION_SQL_TEMPLATE.format(as_of=privacy_jobs.DEFAULT_RETENTION_AS_OF.isoformat(), days=730)
     first = privacy_jobs.retention_purge(spark, root)

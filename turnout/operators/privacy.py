erase_subjects: read stored tables once per rewrite and stop shuffling answers

Symptom: One erasure read 9,397,736 rows from tables with 1.72 million, and shuffled the whole table of answers (142 MB).
Evidence: Each table was counted before it was rewritten, and memberships were read once for each kind of request. The planner took the few erased ids for as large as their tables, so it shuffled all answers before it learned better.
Fix: The erased ids are computed once and held while the tables are rewritten, so their true size is known and small sets are broadcast. Rows before erasure are counted during the rewrite. Erasing from logs and the daily run still use anti joins, but read memberships once less.
Effect: at 1 GB of input CPU 844 -> 858 s, shuffle 1.38 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 6.77 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2667 -> 1941 s, shuffle 8.29 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 41.17 -> 41.09 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 78 -> 78 MB; with hot keys, at 1 GB of input CPU 770 -> 778 s, shuffle 1.26 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 6.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,30 +136,45 @@ def normalised_subjects(requests: DataFrame, kind: str) -> DataFrame:
             .select(F.lower(F.trim("subject_id")).alias("subject")).distinct())
 
 
-def erasure_plan(requests: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def erasure_plan(requests: DataFrame, tables: dict[str, DataFrame], hold: Callable[[DataFrame], DataFrame] = lambda ids: ids,
+                 before: dict[str, Observation] | None = None) -> dict[str, DataFrame]:
     """The rows that survive erasure, per table.
 
     Member requests erase memberships; team requests erase the team, its
     memberships and its events; RSVPs naming an erased membership or event
-    go too. Every step is an anti or semi join against the (small) set of
-    erased keys, which the planner broadcasts when its size allows.
+    go too. Rows are looked up in the (small) sets of erased keys, which the
+    planner broadcasts when their size allows.
+
+    ``hold`` may compute such a set at once and hold it: several tables need it, and the planner then knows its true size
+    instead of taking it for as large as the table it comes from. ``before`` names an observation per table that gets ``n``,
+    the rows before erasure, while the surviving ones are written. For this, erased rows stay until all joins are done.
     """
-    members = normalised_subjects(requests, "member")
-    teams = normalised_subjects(requests, "team")
-    m, t, e, r = (tables[n] for n in ("memberships", "teams", "team_events", "event_rsvps"))
-    keep_teams = t.join(teams, t["team_id"] == teams["subject"], "left_anti")
-    erased_members = m.join(members, m["membership_id"] == members["subject"], "left_semi").select(
-        "membership_id").unionByName(
-        m.join(teams, m["group_id"] == teams["subject"], "left_semi").select("membership_id"))
-    keep_members = (m.join(members, m["membership_id"] == members["subject"], "left_anti")
-                    .join(teams, m["group_id"] == teams["subject"], "left_anti"))
-    erased_events = e.join(teams, e["team_id"] == teams["subject"], "left_semi").select("event_id")
-    keep_events = e.join(teams, e["team_id"] == teams["subject"], "left_anti")
-    keep_rsvps = (r.join(erased_members.withColumnRenamed("membership_id", "member_id"), "member_id", "left_anti")
-                  .join(erased_events, "event_id", "left_anti")
-                  .select(*r.columns))
-    return {"teams": keep_teams, "memberships": keep_members, "team_events": keep_events,
-            "event_rsvps": keep_rsvps}
+    def marked(name: str, erased: dict[str, DataFrame]) -> DataFrame:
+        rows, hits = tables[name], [f"erased_{column}" for column in erased]
+        for (column, ids), hit in zip(erased.items(), hits, strict=True):
+            rows = rows.join(ids.toDF(hit), F.col(column) == F.col(hit), "left")
+        return rows.select(*tables[name].columns, F.coalesce(*hits).isNotNull().alias("erased"))
+
+    def survivors(name: str, erased: dict[str, DataFrame]) -> DataFrame:
+        if before:
+            rows = marked(name, erased).observe(before[name], F.count(F.lit(1)).alias("n"))
+            return rows.where("NOT erased").drop("erased")
+        rows = tables[name]
+        for column, ids in erased.items():
+            rows = rows.join(ids.toDF("erased"), F.col(column) == F.col("erased"), "left_anti")
+        return rows
+
+    def erased_keys(name: str, key: str) -> DataFrame:
+        keys = marked(name, subjects[name]).where("erased").select(key)
+        # Few keys are left, so they lose repeats after a shuffle, not in the memory of the tasks that hold the joins.
+        return hold(keys.repartition(key).distinct() if before else keys)
+
+    members, teams = (hold(normalised_subjects(requests, kind)) for kind in ("member", "team"))
+    subjects = {"teams": {"team_id": teams}, "memberships": {"membership_id": members, "group_id": teams},
+                "team_events": {"team_id": teams}}
+    erased = subjects | {"event_rsvps": {"member_id": erased_keys("memberships", "membership_id"),
+                                         "event_id": erased_keys("team_events", "event_id")}}
+    return {name: survivors(name, ids) for name, ids in erased.items()}
 
 
 # Retention --------------------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from turnout.operators import anonymity, landing, log_erasure, privacy, subject_access
 from turnout.plans.layers import SILVER_BUILDERS, write_counted
@@ -91,13 +91,22 @@ def erase(spark: SparkSession, requests: DataFrame, bronze: TableStore, silver:
     the bronze table ``older_versions``, for the operator to delete.
     Running the same requests again erases nothing more.
     """
-    before = {n: bronze.read(n) for n in SOURCE_TABLES}
-    kept = privacy.erasure_plan(requests, before)
-    report = []
-    for name in SOURCE_TABLES:
-        n_before = before[name].count()
-        n_after = write_counted(bronze, name, kept[name])
-        report.append((name, n_before, n_before - n_after, n_after))
+    report, held, before = [], [], {name: Observation(f"{name}_before") for name in SOURCE_TABLES}
+
+    def hold(ids: DataFrame) -> DataFrame:
+        held.append(ids.persist())
+        ids.count()
+        return ids
+
+    try:
+        kept = privacy.erasure_plan(requests, {n: bronze.read(n) for n in SOURCE_TABLES}, hold, before)
+        for name in SOURCE_TABLES:
+            n_after = write_counted(bronze, name, kept[name])
+            n_before = int(before[name].get["n"])
+            report.append((name, n_before, n_before - n_after, n_after))
+    finally:
+        for ids in held:
+            ids.unpersist()
     older = [path for name in SOURCE_TABLES for path in bronze.remove_superseded(name)[1]]
     for name, (source, build) in SILVER_BUILDERS.items():
         if silver.exists(name):
